@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wingspan.functions.flight import delay_bucket, first_of_month
-from wingspan.operators.topk import top_k_per_group
+from wingspan.operators.stats import exact_quantiles
+from wingspan.operators.topk import top_k, top_k_per_group
 from wingspan.plans.common import CURRENT_FLIGHTS_SQL, DELAY_BUCKET_SQL, current_flights
 from wingspan.sources.tables import FLIGHT_KEY
 
@@ -163,3 +164,237 @@ def route_worst_flight(spark: SparkSession, base: str) -> DataFrame:
 WORST_FLIGHT_SQL = f"""WITH {CURRENT_FLIGHTS_SQL}
 SELECT Origin, Dest, FlightDate, Carrier, FlightNum, ArrDelay FROM cur WHERE ArrDelay IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY Origin, Dest ORDER BY ArrDelay DESC, FlightDate DESC, FlightNum DESC, Carrier ASC) = 1"""
+
+
+def routes_above_carrier_mean(spark: SparkSession, base: str, min_flights: int = 20) -> DataFrame:
+    """Routes of a carrier, with at least ``min_flights``, whose mean delay beats the carrier's."""
+    f = labelled_flights(spark, base, ["Dest"])
+    routes = f.groupBy("Carrier", "Origin", "Dest").agg(
+        F.count(F.lit(1)).alias("flights"), F.sum("ArrDelay").alias("_s"))
+    # Carrier means come from the route partials, not from a second pass over flights.
+    carriers = routes.groupBy("Carrier").agg((F.sum("_s") / F.sum("flights")).alias("carrier_mean"))
+    r = routes.withColumn("route_mean", F.col("_s") / F.col("flights"))
+    return (r.join(carriers, "Carrier")
+            .filter((F.col("flights") >= min_flights) & (F.col("route_mean") > F.col("carrier_mean")))
+            .select("Carrier", "Origin", "Dest", "flights", "route_mean", "carrier_mean"))
+
+
+ROUTES_ABOVE_CARRIER_MEAN_SQL = f"""WITH {CURRENT_FLIGHTS_SQL},
+f AS (SELECT * FROM cur WHERE ArrDelay IS NOT NULL),
+c AS (SELECT Carrier, avg(ArrDelay) carrier_mean FROM f GROUP BY Carrier),
+r AS (SELECT Carrier, Origin, Dest, count(*) flights, avg(ArrDelay) route_mean FROM f GROUP BY ALL)
+SELECT Carrier, Origin, Dest, flights, route_mean, carrier_mean FROM r JOIN c USING (Carrier)
+WHERE flights >= 20 AND route_mean > carrier_mean"""
+
+WEEKDAYS = ["sun", "mon", "tue", "wed", "thu", "fri", "sat"]
+
+
+def carrier_weekday_pivot(spark: SparkSession, base: str) -> DataFrame:
+    """Mean arrival delay per carrier, one column per weekday (Sunday first)."""
+    f = labelled_flights(spark, base, []).withColumn("_dow", F.dayofweek("FlightDate"))
+    p = f.groupBy("Carrier").pivot("_dow", list(range(1, 8))).agg(F.avg("ArrDelay"))
+    return p.select("Carrier", *[F.col(str(i + 1)).alias(d) for i, d in enumerate(WEEKDAYS)])
+
+
+WEEKDAY_PIVOT_SQL = f"""WITH {CURRENT_FLIGHTS_SQL}
+SELECT Carrier, {", ".join(f"avg(ArrDelay) FILTER (WHERE dayofweek(FlightDate) = {i}) AS {d}" for i, d in enumerate(WEEKDAYS))}
+FROM cur WHERE ArrDelay IS NOT NULL GROUP BY Carrier"""
+
+
+def carrier_cumulative_cancellations(spark: SparkSession, base: str) -> DataFrame:
+    """Daily flights and cancellations per carrier with running totals and running maximum.
+
+    Flights are first reduced to one row per carrier and day, so the
+    running window sorts days, not flights.
+    """
+    cur = current_flights(spark, base, ["Cancelled"])
+    d = cur.groupBy("Carrier", "FlightDate").agg(
+        F.count(F.lit(1)).alias("flights"), F.sum("Cancelled").cast("bigint").alias("cancelled"))
+    w = Window.partitionBy("Carrier").orderBy("FlightDate").rowsBetween(Window.unboundedPreceding, 0)
+    return d.select("Carrier", "FlightDate", "flights", "cancelled",
+                    F.sum("flights").over(w).cast("bigint").alias("cum_flights"),
+                    F.sum("cancelled").over(w).cast("bigint").alias("cum_cancelled"),
+                    F.max("cancelled").over(w).cast("bigint").alias("max_daily_cancelled"))
+
+
+CUMULATIVE_CANCELLATIONS_SQL = f"""WITH {CURRENT_FLIGHTS_SQL},
+d AS (SELECT Carrier, FlightDate, count(*) flights, CAST(sum(Cancelled) AS BIGINT) cancelled FROM cur GROUP BY ALL)
+SELECT Carrier, FlightDate, flights, cancelled,
+  CAST(sum(flights) OVER w AS BIGINT) cum_flights, CAST(sum(cancelled) OVER w AS BIGINT) cum_cancelled,
+  CAST(max(cancelled) OVER w AS BIGINT) max_daily_cancelled
+FROM d WINDOW w AS (PARTITION BY Carrier ORDER BY FlightDate ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+
+def most_delayed_flights(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    """The k flights with the largest arrival delay, numbered 1..k."""
+    f = labelled_flights(spark, base, ["Dest"])
+    order = [F.col("ArrDelay").desc(), F.col("FlightDate").asc(), F.col("Carrier").asc(),
+             F.col("FlightNum").asc(), F.col("Origin").asc()]
+    return top_k(f, order, k).select(F.col("pos").cast("int"), "FlightDate", "Carrier", "FlightNum", "Origin", "Dest", "ArrDelay")
+
+
+MOST_DELAYED_SQL = f"""WITH {CURRENT_FLIGHTS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY ArrDelay DESC, FlightDate, Carrier, FlightNum, Origin) AS INTEGER) pos,
+       FlightDate, Carrier, FlightNum, Origin, Dest, ArrDelay
+FROM cur WHERE ArrDelay IS NOT NULL ORDER BY pos LIMIT 100"""
+
+
+def top_delays_per_origin(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The k most delayed departures of each origin airport."""
+    f = current_flights(spark, base, ["DepDelay"]).filter(F.col("DepDelay").isNotNull())
+    order = [F.col("DepDelay").desc(), F.col("FlightDate").asc(), F.col("Carrier").asc(), F.col("FlightNum").asc()]
+    return top_k_per_group(f, ["Origin"], order, k, "pos").select(
+        "Origin", F.col("pos").cast("int"), "FlightDate", "Carrier", "FlightNum", "DepDelay")
+
+
+TOP_DELAYS_PER_ORIGIN_SQL = f"""WITH {CURRENT_FLIGHTS_SQL}
+SELECT * FROM (
+  SELECT Origin, CAST(row_number() OVER (PARTITION BY Origin ORDER BY DepDelay DESC, FlightDate, Carrier, FlightNum) AS INTEGER) pos,
+         FlightDate, Carrier, FlightNum, DepDelay FROM cur WHERE DepDelay IS NOT NULL) WHERE pos <= 5"""
+
+
+def delay_rollup_carrier_origin_month(spark: SparkSession, base: str) -> DataFrame:
+    """Flights and mean arrival delay with subtotals over carrier, origin and month."""
+    cur = current_flights(spark, base, ["ArrDelay"]).withColumn("FlightMonth", first_of_month())
+    r = cur.rollup("Carrier", "Origin", "FlightMonth").agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("ArrDelay").alias("avg_arr_delay"),
+        (F.grouping("Carrier") + F.grouping("Origin") + F.grouping("FlightMonth")).cast("int").alias("level"))
+    return r.select("Carrier", "Origin", "FlightMonth", "level", "flights", "avg_arr_delay")
+
+
+ROLLUP_SQL = f"""WITH {CURRENT_FLIGHTS_SQL},
+f AS (SELECT *, date_trunc('month', FlightDate)::DATE AS FlightMonth FROM cur)
+SELECT Carrier, Origin, FlightMonth,
+       CAST(grouping(Carrier) + grouping(Origin) + grouping(FlightMonth) AS INTEGER) AS level,
+       count(*) flights, avg(ArrDelay) avg_arr_delay
+FROM f GROUP BY ROLLUP (Carrier, Origin, FlightMonth)"""
+
+
+def origin_rolling_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Trailing seven-day mean departure delay per origin airport and day.
+
+    Days are pre-aggregated per airport, so the range window scans daily
+    rows; a hub with a third of all flights still has one row per day.
+    """
+    f = current_flights(spark, base, ["DepDelay"]).filter(F.col("DepDelay").isNotNull())
+    d = f.groupBy("Origin", "FlightDate").agg(F.count(F.lit(1)).alias("flights"), F.sum("DepDelay").alias("_s"))
+    w = Window.partitionBy("Origin").orderBy(F.unix_date("FlightDate")).rangeBetween(-6, 0)
+    rf = F.sum("flights").over(w)
+    return d.select("Origin", "FlightDate", "flights", rf.cast("bigint").alias("rolling_flights"),
+                    (F.sum("_s").over(w) / rf).alias("rolling_mean"))
+
+
+ROLLING_DELAY_SQL = f"""WITH {CURRENT_FLIGHTS_SQL},
+d AS (SELECT Origin, FlightDate, count(*) flights, sum(DepDelay) s FROM cur WHERE DepDelay IS NOT NULL GROUP BY ALL)
+SELECT a.Origin, a.FlightDate, a.flights, CAST(sum(b.flights) AS BIGINT) rolling_flights, sum(b.s) / sum(b.flights) rolling_mean
+FROM d a JOIN d b ON a.Origin = b.Origin AND b.FlightDate BETWEEN a.FlightDate - INTERVAL 6 DAY AND a.FlightDate
+GROUP BY a.Origin, a.FlightDate, a.flights"""
+
+
+def arr_delay_histogram(spark: SparkSession, base: str, bins: int = 20) -> DataFrame:
+    """Counts of arrival delay in equal-width bins from the minimum to the maximum; empty bins kept."""
+    f = labelled_flights(spark, base, [])
+    rng = f.agg(F.min("ArrDelay").alias("lo"), F.max("ArrDelay").alias("hi"))
+    w = (F.col("hi") - F.col("lo")) / bins
+    b = F.when(F.col("hi") == F.col("lo"), F.lit(bins - 1)).otherwise(
+        F.least(F.floor((F.col("ArrDelay") - F.col("lo")) / w), F.lit(bins - 1))).cast("int")
+    counts = f.crossJoin(F.broadcast(rng)).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("flights"))
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(rng))
+    return (grid.join(counts, "bin", "left").select(
+        "bin", (F.col("lo") + F.col("bin") * w).alias("lower"), (F.col("lo") + (F.col("bin") + 1) * w).alias("upper"),
+        F.coalesce("flights", F.lit(0)).cast("bigint").alias("flights")))
+
+
+HISTOGRAM_SQL = f"""WITH {CURRENT_FLIGHTS_SQL},
+f AS (SELECT ArrDelay FROM cur WHERE ArrDelay IS NOT NULL),
+r AS (SELECT min(ArrDelay) lo, max(ArrDelay) hi FROM f),
+c AS (SELECT CAST(CASE WHEN hi = lo THEN 19 ELSE least(floor((ArrDelay - lo) / ((hi - lo) / 20)), 19) END AS INTEGER) bin,
+             count(*) flights FROM f, r GROUP BY 1)
+SELECT CAST(g.b AS INTEGER) bin, lo + g.b * (hi - lo) / 20 lower, lo + (g.b + 1) * (hi - lo) / 20 upper,
+       CAST(coalesce(flights, 0) AS BIGINT) flights
+FROM range(20) g(b) CROSS JOIN r LEFT JOIN c ON c.bin = g.b"""
+
+
+def arr_delay_density(spark: SparkSession, base: str, bandwidth: float = 5.0) -> DataFrame:
+    """Gaussian kernel density of arrival delay at -60, -50, ..., 240 minutes.
+
+    Delays are first counted per distinct value, so the kernel sum runs
+    over distinct delays times 31 points, not over flights.
+    """
+    f = labelled_flights(spark, base, [])
+    vals = f.groupBy("ArrDelay").agg(F.count(F.lit(1)).alias("c"))
+    n = f.agg(F.count(F.lit(1)).alias("n"))
+    points = spark.range(-60, 250, 10).select(F.col("id").cast("double").alias("x"))
+    z = (F.col("x") - F.col("ArrDelay")) / bandwidth
+    k = F.exp(-0.5 * z * z) / (bandwidth * (2 * 3.141592653589793) ** 0.5)
+    # The 31 evaluation points are broadcast against the distinct delays.
+    s = vals.crossJoin(F.broadcast(points)).groupBy("x").agg(F.sum(k * F.col("c")).alias("_s"))
+    return s.crossJoin(F.broadcast(n)).select("x", (F.col("_s") / F.col("n")).alias("density"))
+
+
+DENSITY_SQL = f"""WITH {CURRENT_FLIGHTS_SQL},
+f AS (SELECT ArrDelay FROM cur WHERE ArrDelay IS NOT NULL)
+SELECT CAST(p.x AS DOUBLE) x, avg(exp(-0.5 * power((p.x - ArrDelay) / 5.0, 2)) / (5.0 * sqrt(2 * pi()))) density
+FROM range(-60, 250, 10) p(x) CROSS JOIN f GROUP BY p.x"""
+
+
+def route_linear_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Per route, least-squares line of arrival delay on departure delay, with r²."""
+    f = current_flights(spark, base, ["Dest", "DepDelay", "ArrDelay"]).filter(
+        F.col("DepDelay").isNotNull() & F.col("ArrDelay").isNotNull())
+    g = f.groupBy("Origin", "Dest").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_samp("DepDelay", "ArrDelay").alias("_c"),
+        F.var_samp("DepDelay").alias("_vx"), F.var_samp("ArrDelay").alias("_vy"),
+        F.avg("DepDelay").alias("_mx"), F.avg("ArrDelay").alias("_my"))
+    ok = (F.col("n") >= 2) & (F.col("_vx") > 0)
+    slope = F.col("_c") / F.col("_vx")
+    return g.select(
+        "Origin", "Dest", "n", F.when(ok, slope).alias("slope"),
+        F.when(ok, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
+        F.when(ok & (F.col("_vy") > 0), F.col("_c") * F.col("_c") / (F.col("_vx") * F.col("_vy"))).alias("r2"))
+
+
+LINEAR_FIT_SQL = f"""WITH {CURRENT_FLIGHTS_SQL},
+g AS (SELECT Origin, Dest, count(*) n, covar_samp(DepDelay, ArrDelay) c, var_samp(DepDelay) vx, var_samp(ArrDelay) vy,
+             avg(DepDelay) mx, avg(ArrDelay) my
+      FROM cur WHERE DepDelay IS NOT NULL AND ArrDelay IS NOT NULL GROUP BY Origin, Dest)
+SELECT Origin, Dest, n,
+  CASE WHEN n >= 2 AND vx > 0 THEN c / vx END slope,
+  CASE WHEN n >= 2 AND vx > 0 THEN my - c / vx * mx END intercept,
+  CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN c * c / (vx * vy) END r2
+FROM g"""
+
+
+def carrier_delay_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Flights outside the Tukey fences of their carrier's arrival delays."""
+    f = labelled_flights(spark, base, [])
+    q = exact_quantiles(f, ["Carrier"], "ArrDelay", [0.25, 0.75]).select(
+        "Carrier", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
+    iqr = F.col("q3") - F.col("q1")
+    q = q.select("Carrier", "q1", "q3", (F.col("q1") - 1.5 * iqr).alias("lower_fence"),
+                 (F.col("q3") + 1.5 * iqr).alias("upper_fence"))
+    return (f.join(q, "Carrier")
+            .filter((F.col("ArrDelay") < F.col("lower_fence")) | (F.col("ArrDelay") > F.col("upper_fence")))
+            .select("Carrier", "FlightDate", "FlightNum", "Origin", "ArrDelay", "q1", "q3", "lower_fence", "upper_fence"))
+
+
+OUTLIERS_SQL = f"""WITH {CURRENT_FLIGHTS_SQL},
+f AS (SELECT * FROM cur WHERE ArrDelay IS NOT NULL),
+v AS (SELECT Carrier, ArrDelay v, count(*) c FROM f GROUP BY ALL),
+cum AS (SELECT Carrier, v, sum(c) OVER (PARTITION BY Carrier ORDER BY v) cum, sum(c) OVER (PARTITION BY Carrier) n FROM v),
+q AS (SELECT Carrier, min(v) FILTER (WHERE cum >= ceil(0.25 * n)) q1, min(v) FILTER (WHERE cum >= ceil(0.75 * n)) q3 FROM cum GROUP BY Carrier),
+b AS (SELECT *, q1 - 1.5 * (q3 - q1) lower_fence, q3 + 1.5 * (q3 - q1) upper_fence FROM q)
+SELECT Carrier, FlightDate, FlightNum, Origin, ArrDelay, q1, q3, lower_fence, upper_fence
+FROM f JOIN b USING (Carrier) WHERE ArrDelay < lower_fence OR ArrDelay > upper_fence"""
+
+
+def route_delay_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median, 90th and 99th percentile of arrival delay per route from a quantile sketch.
+
+    The sketch's relative rank error is 1e-4, inside the allowed 1e-3; it
+    merges map-side, so a busy route costs no more shuffle than a quiet one.
+    """
+    f = labelled_flights(spark, base, ["Dest"])
+    g = f.groupBy("Origin", "Dest").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("ArrDelay", [0.5, 0.9, 0.99], 10000).alias("q"))
+    return g.select("Origin", "Dest", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
