@@ -90,3 +90,30 @@ def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | N
 
 def history(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
     return read_table(spark, base, "flight_history", columns)
+
+
+def stream_parquet(spark: SparkSession, schema: T.StructType, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of Parquet files at ``path`` (a folder, or one table file inside a folder).
+
+    A single table file is streamed through its folder with a file-name
+    filter, since the file source watches folders.
+    """
+    prepare(spark)
+    r = spark.readStream.schema(schema)
+    if files_per_trigger:
+        r = r.option("maxFilesPerTrigger", files_per_trigger)
+    if path.endswith(".parquet") and not path.endswith("/"):
+        folder, name = path.rsplit("/", 1)
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(p):
+            return r.option("pathGlobFilter", name).parquet(folder)
+    return r.parquet(path)
+
+
+def stream_history(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """flight_history files as a stream, with the declared schema applied."""
+    raw = T.StructType([f if f.name != "loaded_at" else T.StructField("loaded_at", T.TimestampNTZType())
+                        for f in FLIGHT_HISTORY.fields])
+    df = stream_parquet(spark, raw, path, files_per_trigger)
+    return df.withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
