@@ -246,3 +246,70 @@ SELECT FlightDate, Carrier, FlightNum, Origin, TailNum, CAST(row_number() OVER w
   lag(Origin) OVER w prev_origin, lag(ArrDelay) OVER w prev_arr_delay, DepDelay - lag(ArrDelay) OVER w dep_delay_change
 FROM cur WHERE TailNum IS NOT NULL AND CRSDepTime IS NOT NULL
 WINDOW w AS (PARTITION BY TailNum, FlightDate ORDER BY CRSDepTime, FlightNum)"""
+
+
+def normalise_name(col: F.Column) -> F.Column:
+    """NFC form, trimmed, runs of blanks collapsed, lower case."""
+    from wingspan.functions.text_unicode import nfc
+    return F.lower(F.regexp_replace(F.trim(nfc(col)), r"\s+", " "))
+
+
+def edit_blocks(names: DataFrame, k: int) -> DataFrame:
+    """Blocking keys for edit distance <= k (pigeonhole on k + 1 segments).
+
+    A string of length L is cut into k + 1 segments; a string within k edits
+    of it contains one of those segments, shifted by at most k positions.
+    Each name emits its own segments (role 'seg') and, for each partner
+    length within k of its own, the substrings at the shifted positions
+    (role 'sub'); names sharing a key are candidates. The check afterwards
+    is exact, so the blocking loses no pair and admits no false one.
+    """
+    n = F.length("name")
+
+    def seg_bounds(length, i):
+        # segment i of k + 1 over a string of ``length``: start (1-based) and size
+        base_size = F.floor(length / (k + 1))
+        extra = length - base_size * (k + 1)
+        idx = i if isinstance(i, F.Column) else F.lit(i)
+        start = F.lit(1) + base_size * idx + F.least(idx, extra)
+        size = base_size + F.when(idx < extra, 1).otherwise(0)
+        return start, size
+
+    segs = []
+    for i in range(k + 1):
+        st, sz = seg_bounds(n, i)
+        segs.append(F.struct(n.alias("L"), F.lit(i).alias("i"), F.substring("name", st.cast("int"), sz.cast("int")).alias("s")))
+    own = names.select("code", "name", F.explode(F.array(*segs)).alias("b")).select("code", "name", "b.*")
+    params = F.array(*[F.struct(F.lit(dl).alias("dl"), F.lit(i).alias("i"), F.lit(sh).alias("sh"))
+                       for dl in range(-k, k + 1) for i in range(k + 1) for sh in range(-k, k + 1)])
+    p = names.select("code", "name", n.alias("n"), F.explode(params).alias("p")).select(
+        "code", "name", "n", F.col("p.dl").alias("dl"), F.col("p.i").alias("i"), F.col("p.sh").alias("sh"))
+    other = F.col("n") + F.col("dl")
+    st, sz = seg_bounds(other, F.col("i"))
+    s0 = st + F.col("sh")
+    valid = (other >= 0) & (s0 >= 1) & (s0 + sz - 1 <= F.col("n"))
+    probe = p.filter(valid).select("code", "name", other.alias("L"), "i",
+                                   F.substring("name", s0.cast("int"), sz.cast("int")).alias("s")).distinct()
+    return own, probe
+
+
+def airport_name_fuzzy_match(spark: SparkSession, base: str, max_distance: int = 2) -> DataFrame:
+    """Airport pairs whose normalised names differ but are within two edits (code points)."""
+    ap = read_table(spark, base, "airports", ["airport_code", "airport_name"]).select(
+        F.col("airport_code").alias("code"), normalise_name(F.col("airport_name")).alias("name"))
+    own, probe = edit_blocks(ap, max_distance)
+    cand = own.alias("a").join(probe.alias("b"), ["L", "i", "s"]).select(
+        F.col("a.code").alias("ca"), F.col("a.name").alias("na"), F.col("b.code").alias("cb"), F.col("b.name").alias("nb")
+    ).filter(F.col("ca") != F.col("cb")).distinct()
+    pairs = cand.select(F.least("ca", "cb").alias("code_a"), F.greatest("ca", "cb").alias("code_b"),
+                        F.when(F.col("ca") < F.col("cb"), F.col("na")).otherwise(F.col("nb")).alias("name_a"),
+                        F.when(F.col("ca") < F.col("cb"), F.col("nb")).otherwise(F.col("na")).alias("name_b")).distinct()
+    d = F.levenshtein("name_a", "name_b")
+    return pairs.filter(F.col("name_a") != F.col("name_b")).withColumn("distance", d.cast("int")).filter(
+        F.col("distance") <= max_distance)
+
+
+FUZZY_MATCH_SQL = """WITH a AS (SELECT airport_code code, lower(regexp_replace(trim(nfc_normalize(airport_name)), '\\s+', ' ', 'g')) name FROM airports)
+SELECT x.code code_a, y.code code_b, x.name name_a, y.name name_b, CAST(levenshtein(x.name, y.name) AS INTEGER) distance
+FROM a x JOIN a y ON x.code < y.code AND x.name <> y.name AND abs(length(x.name) - length(y.name)) <= 2
+WHERE levenshtein(x.name, y.name) <= 2"""
