@@ -127,9 +127,16 @@ def embedding_silhouette(spark: SparkSession, base: str, k: int = 10) -> DataFra
     return spark.createDataFrame([(float(ev.evaluate(a)),)], "silhouette double")
 
 
-def embedding_gaussian_mixture(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    """Soft clustering: each vector's most likely component and its membership probabilities."""
-    v = vectors(spark, base).withColumn("v", array_to_vector("embedding"))
+def embedding_gaussian_mixture(spark: SparkSession, base: str, k: int = 5, components: int = 8) -> DataFrame:
+    """Soft clustering: each vector's most likely component and its membership probabilities.
+
+    The mixture is fitted on the leading ``components`` principal components:
+    full covariances in all 64 dimensions need far more points per component
+    than small inputs have, and the projection keeps the fit well-conditioned.
+    """
+    e = vectors(spark, base).withColumn("raw", array_to_vector("embedding"))
+    proj = PCA(k=min(components, dimension(e)), inputCol="raw", outputCol="v").fit(e)
+    v = proj.transform(e)
     m = GaussianMixture(k=k, seed=9, featuresCol="v", maxIter=50, tol=1e-4).fit(v)
     return m.transform(v).select("vec_id", F.col("prediction").cast("int").alias("component"),
                                  vector_to_array("probability").alias("probability"))

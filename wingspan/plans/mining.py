@@ -6,13 +6,15 @@ from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wingspan.plans.network import itineraries, tail_legs
+from wingspan.plans.common import current_flights
+from wingspan.plans.network import itineraries
 
 
 def tail_day_airport_itemsets(spark: SparkSession, base: str, min_support: float = 0.01,
                               min_confidence: float = 0.3) -> DataFrame:
     """Frequent airport sets per aircraft day (FP-growth) and single-consequent rules with confidence and lift."""
-    legs = tail_legs(spark, base, cancelled_ok=False)
+    legs = current_flights(spark, base, ["TailNum", "Dest", "Cancelled"]).filter(
+        F.col("TailNum").isNotNull() & (F.col("Cancelled") == 0))
     baskets = legs.groupBy("TailNum", "FlightDate").agg(F.array_distinct(F.flatten(F.collect_list(F.array("Origin", "Dest")))).alias("items"))
     baskets = baskets.persist()
     n = baskets.count()
