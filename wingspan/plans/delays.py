@@ -96,7 +96,7 @@ def carrier_delay_moments(spark: SparkSession, base: str) -> DataFrame:
     m = f.groupBy("Carrier").agg(
         F.count(F.lit(1)).alias("n"), F.avg(a).alias("mean"), F.var_samp(a).alias("var_samp"),
         F.stddev_samp(a).alias("stddev_samp"), F.var_pop(a).alias("var_pop"),
-        F.skewness(a).alias("skewness"), F.kurtosis(a).alias("kurtosis"))
+        F.skewness(a).alias("skewness"), F.kurtosis(a).alias("kurtosis"), (F.min(a) < F.max(a)).alias("_spread"))
     mad = (f.join(F.broadcast(m.select("Carrier", F.col("mean").alias("_mu"))), "Carrier")
            .groupBy("Carrier").agg(F.avg(F.abs(a - F.col("_mu"))).alias("mad")))
     n2 = F.col("n") >= 2
@@ -104,14 +104,14 @@ def carrier_delay_moments(spark: SparkSession, base: str) -> DataFrame:
         "Carrier", "n", "mean",
         F.when(n2, F.col("var_samp")).alias("var_samp"), F.when(n2, F.col("stddev_samp")).alias("stddev_samp"),
         "var_pop",
-        F.when(F.col("var_pop") > 0, F.col("skewness")).alias("skewness"),
-        F.when(F.col("var_pop") > 0, F.col("kurtosis")).alias("kurtosis"),
+        F.when(F.col("_spread"), F.col("skewness")).alias("skewness"),
+        F.when(F.col("_spread"), F.col("kurtosis")).alias("kurtosis"),
         F.when(n2, F.col("stddev_samp") / F.sqrt(F.col("n"))).alias("sem"), "mad")
 
 
 DELAY_MOMENTS_SQL = f"""WITH {CURRENT_FLIGHTS_SQL},
 f AS (SELECT Carrier, ArrDelay FROM cur WHERE ArrDelay IS NOT NULL),
-m AS (SELECT Carrier, count(*) n, avg(ArrDelay) mean FROM f GROUP BY Carrier),
+m AS (SELECT Carrier, count(*) n, avg(ArrDelay) mean, min(ArrDelay) < max(ArrDelay) spread FROM f GROUP BY Carrier),
 c AS (SELECT f.Carrier, avg(power(ArrDelay - mean, 2)) m2, avg(power(ArrDelay - mean, 3)) m3,
              avg(power(ArrDelay - mean, 4)) m4, avg(abs(ArrDelay - mean)) mad
       FROM f JOIN m USING (Carrier) GROUP BY f.Carrier)
@@ -119,8 +119,8 @@ SELECT Carrier, n, mean,
   CASE WHEN n >= 2 THEN m2 * n / (n - 1) END AS var_samp,
   CASE WHEN n >= 2 THEN sqrt(m2 * n / (n - 1)) END AS stddev_samp,
   m2 AS var_pop,
-  CASE WHEN m2 > 0 THEN m3 / power(m2, 1.5) END AS skewness,
-  CASE WHEN m2 > 0 THEN m4 / (m2 * m2) - 3 END AS kurtosis,
+  CASE WHEN spread THEN m3 / power(m2, 1.5) END AS skewness,
+  CASE WHEN spread THEN m4 / (m2 * m2) - 3 END AS kurtosis,
   CASE WHEN n >= 2 THEN sqrt(m2 * n / (n - 1)) / sqrt(n) END AS sem,
   mad
 FROM m JOIN c USING (Carrier)"""
@@ -133,17 +133,17 @@ def dep_arr_delay_correlation(spark: SparkSession, base: str) -> DataFrame:
     g = f.groupBy("Carrier").agg(
         F.count(F.lit(1)).alias("n"), F.corr("DepDelay", "ArrDelay").alias("corr"),
         F.covar_pop("DepDelay", "ArrDelay").alias("covar_pop"), F.covar_samp("DepDelay", "ArrDelay").alias("covar_samp"),
-        F.var_pop("DepDelay").alias("_vd"), F.var_pop("ArrDelay").alias("_va"))
+        (F.min("DepDelay") < F.max("DepDelay")).alias("_vd"), (F.min("ArrDelay") < F.max("ArrDelay")).alias("_va"))
     ok = F.col("n") >= 2
     return g.select(
-        "Carrier", "n", F.when(ok & (F.col("_vd") > 0) & (F.col("_va") > 0), F.col("corr")).alias("corr"),
+        "Carrier", "n", F.when(ok & F.col("_vd") & F.col("_va"), F.col("corr")).alias("corr"),
         F.when(ok, F.col("covar_pop")).alias("covar_pop"), F.when(ok, F.col("covar_samp")).alias("covar_samp"))
 
 
 DELAY_CORRELATION_SQL = f"""WITH {CURRENT_FLIGHTS_SQL},
 f AS (SELECT * FROM cur WHERE DepDelay IS NOT NULL AND ArrDelay IS NOT NULL)
 SELECT Carrier, count(*) AS n,
-  CASE WHEN count(*) >= 2 AND var_pop(DepDelay) > 0 AND var_pop(ArrDelay) > 0 THEN corr(DepDelay, ArrDelay) END AS corr,
+  CASE WHEN count(*) >= 2 AND min(DepDelay) < max(DepDelay) AND min(ArrDelay) < max(ArrDelay) THEN corr(DepDelay, ArrDelay) END AS corr,
   CASE WHEN count(*) >= 2 THEN covar_pop(DepDelay, ArrDelay) END AS covar_pop,
   CASE WHEN count(*) >= 2 THEN covar_samp(DepDelay, ArrDelay) END AS covar_samp
 FROM f GROUP BY Carrier"""
@@ -345,23 +345,25 @@ def route_linear_fit(spark: SparkSession, base: str) -> DataFrame:
     g = f.groupBy("Origin", "Dest").agg(
         F.count(F.lit(1)).alias("n"), F.covar_samp("DepDelay", "ArrDelay").alias("_c"),
         F.var_samp("DepDelay").alias("_vx"), F.var_samp("ArrDelay").alias("_vy"),
-        F.avg("DepDelay").alias("_mx"), F.avg("ArrDelay").alias("_my"))
-    ok = (F.col("n") >= 2) & (F.col("_vx") > 0)
+        F.avg("DepDelay").alias("_mx"), F.avg("ArrDelay").alias("_my"),
+        (F.min("DepDelay") < F.max("DepDelay")).alias("_sx"), (F.min("ArrDelay") < F.max("ArrDelay")).alias("_sy"))
+    # A variance is zero exactly when all values are equal; floating sums can leave 1e-15 instead.
+    ok = (F.col("n") >= 2) & F.col("_sx")
     slope = F.col("_c") / F.col("_vx")
     return g.select(
         "Origin", "Dest", "n", F.when(ok, slope).alias("slope"),
         F.when(ok, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
-        F.when(ok & (F.col("_vy") > 0), F.col("_c") * F.col("_c") / (F.col("_vx") * F.col("_vy"))).alias("r2"))
+        F.when(ok & F.col("_sy"), F.col("_c") * F.col("_c") / (F.col("_vx") * F.col("_vy"))).alias("r2"))
 
 
 LINEAR_FIT_SQL = f"""WITH {CURRENT_FLIGHTS_SQL},
 g AS (SELECT Origin, Dest, count(*) n, covar_samp(DepDelay, ArrDelay) c, var_samp(DepDelay) vx, var_samp(ArrDelay) vy,
-             avg(DepDelay) mx, avg(ArrDelay) my
+             avg(DepDelay) mx, avg(ArrDelay) my, min(DepDelay) < max(DepDelay) sx, min(ArrDelay) < max(ArrDelay) sy
       FROM cur WHERE DepDelay IS NOT NULL AND ArrDelay IS NOT NULL GROUP BY Origin, Dest)
 SELECT Origin, Dest, n,
-  CASE WHEN n >= 2 AND vx > 0 THEN c / vx END slope,
-  CASE WHEN n >= 2 AND vx > 0 THEN my - c / vx * mx END intercept,
-  CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN c * c / (vx * vy) END r2
+  CASE WHEN n >= 2 AND sx THEN c / vx END slope,
+  CASE WHEN n >= 2 AND sx THEN my - c / vx * mx END intercept,
+  CASE WHEN n >= 2 AND sx AND sy THEN c * c / (vx * vy) END r2
 FROM g"""
 
 

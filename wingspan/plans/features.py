@@ -176,7 +176,8 @@ def feature_standardize(spark: SparkSession, base: str) -> DataFrame:
 
     def std(c):
         sd = F.col(f"sd_{c}")
-        return F.when(sd.isNull() | (sd == 0), F.lit(0.0)).otherwise(F.col(c) / sd)
+        # Zero deviation exactly when all values are equal.
+        return F.when(sd.isNull() | (F.col(f"hi_{c}") == F.col(f"lo_{c}")), F.lit(0.0)).otherwise(F.col(c) / sd)
 
     def mm(c):
         lo, hi = F.col(f"lo_{c}"), F.col(f"hi_{c}")
@@ -191,8 +192,8 @@ f AS (SELECT * FROM cur WHERE DepDelay IS NOT NULL AND Distance IS NOT NULL),
 s AS (SELECT stddev_samp(DepDelay) sd1, min(DepDelay) lo1, max(DepDelay) hi1,
              stddev_samp(Distance) sd2, min(Distance) lo2, max(Distance) hi2 FROM f)
 SELECT FlightDate, Carrier, FlightNum, Origin,
-  CASE WHEN sd1 IS NULL OR sd1 = 0 THEN 0.0 ELSE DepDelay / sd1 END AS std_dep_delay,
-  CASE WHEN sd2 IS NULL OR sd2 = 0 THEN 0.0 ELSE Distance / sd2 END AS std_distance,
+  CASE WHEN sd1 IS NULL OR hi1 = lo1 THEN 0.0 ELSE DepDelay / sd1 END AS std_dep_delay,
+  CASE WHEN sd2 IS NULL OR hi2 = lo2 THEN 0.0 ELSE Distance / sd2 END AS std_distance,
   CASE WHEN hi1 = lo1 THEN 0.5 ELSE (DepDelay - lo1) / (hi1 - lo1) END AS minmax_dep_delay,
   CASE WHEN hi2 = lo2 THEN 0.5 ELSE (Distance - lo2) / (hi2 - lo2) END AS minmax_distance
 FROM f, s"""
