@@ -3,8 +3,8 @@
 All jobs treat zone-less timestamps as UTC, so the session time zone is
 pinned to UTC before any plan is built. Jobs that must write (stream
 checkpoints, sinks, saved models, lineage cuts) write below the folder the
-cluster names in ``spark.checkpoint.dir``; only when that is unset (local
-runs and tests) is a fresh private folder created and registered.
+cluster names in ``spark.checkpoint.dir``. When that is unset, a private
+folder is created, which only a local master can share with its tasks.
 """
 
 from __future__ import annotations
@@ -45,17 +45,21 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster, or a private local one.
 
-    The setting is read from the session. Only when it is unset is a new
-    folder made and registered, which is what happens in local runs.
+    The setting is read from the session. When it is unset, a new folder is
+    made and registered if the master is local; on a cluster the executors
+    could not see such a folder, so that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("spark.checkpoint.dir must name a folder that the driver and all executors share")
     key = id(spark.sparkContext)
     if key not in _LOCAL_WORK_ROOTS:
-        local = tempfile.mkdtemp(prefix="wingspan-")
+        local = "file://" + tempfile.mkdtemp(prefix="wingspan-")
         spark.sparkContext.setCheckpointDir(local)
         _LOCAL_WORK_ROOTS[key] = spark.sparkContext.getCheckpointDir() or local
     return _LOCAL_WORK_ROOTS[key].rstrip("/")
@@ -65,9 +69,13 @@ def work_path(spark: SparkSession, job: str) -> str:
     """A new folder path for one run of ``job`` below the checkpoint root.
 
     Each call returns a path that did not exist before, so a run never
-    reads or overwrites what another run left behind.
+    reads or overwrites what another run left behind. The folder is made in
+    the file system that the root's scheme (or the default one) names.
     """
     path = f"{checkpoint_root(spark)}/wingspan/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    if path.startswith("file:"):
+        os.makedirs(path.replace("file://", "", 1).replace("file:", "", 1), exist_ok=True)
+    else:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
     return path
