@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wingspan.llm import decontaminate, exact_dedup, packing, simhash, toxicity
+from wingspan.llm import decontaminate, exact_dedup, lm_score, packing, secret_scan, simhash, toxicity, url_filter, warc
 from wingspan.sources.tables import read_table
 
 TOXIC_FROM = 0.7
 END_ID = 1
+# The longest rule that fits a URL decides.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -60,3 +62,35 @@ def document_packing(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into training sequences of at most 2048 tokens."""
     docs = read_table(spark, base, "documents", ["doc_id", "text"])
     return packing.pack_documents(docs, tokenizer_file(), END_ID, keep_ids=False).drop("ids")
+
+
+def page_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Every page as read back from its WARC record; repeated payloads refer to one that has them."""
+    records = warc.archive_pages(read_table(spark, base, "pages", ["page_id", "url", "html"]))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_language_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How well each document's words fit their neighbours, by a network trained on all documents."""
+    return lm_score.score_documents(read_table(spark, base, "documents", ["doc_id", "text"]))
+
+
+def page_url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and the rule that decided."""
+    return url_filter.filter_urls(read_table(spark, base, "pages", ["page_id", "url"]), URL_RULES)
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets per document: counts by fixed pattern, a digest of their spans, and all spans, learned ones included."""
+    found = secret_scan.find_secrets(read_table(spark, base, "documents", ["doc_id", "text"]))
+
+    def line(span):
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    fixed = F.filter("spans", lambda s: s["kind"] != secret_scan.LEARNED)
+    counts = [count(kind) for kind, *_ in secret_scan.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(F.array_join(F.transform(fixed, line), ","), 256).alias("base_sha256"),
+                        F.array_join(F.transform("spans", line), ",").alias("spans"))

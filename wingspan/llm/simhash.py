@@ -95,6 +95,10 @@ def _variants(fps: np.ndarray, left: np.ndarray, fixed: int, masks: dict) -> Ite
             yield v, stay[who]
 
 
+def _slot(variants: np.ndarray) -> np.ndarray:
+    return (variants * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(BITS - 22)
+
+
 def _collisions(variants: np.ndarray, who: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of fingerprint indexes with a common variant: each with the first of its variant."""
     s = np.sort(variants)
@@ -102,10 +106,9 @@ def _collisions(variants: np.ndarray, who: np.ndarray) -> tuple[np.ndarray, np.n
     if not len(repeated):
         return who[:0], who[:0]
     # Most variants occur once: a small table of hashes passes the repeated ones and few others to the full sort.
-    hashed = lambda v: (v * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(BITS - 22)  # noqa
     table = np.zeros(1 << 22, bool)
-    table[hashed(repeated)] = True
-    some = np.flatnonzero(table[hashed(variants)])
+    table[_slot(repeated)] = True
+    some = np.flatnonzero(table[_slot(variants)])
     some = some[np.argsort(variants[some], kind="stable")]
     v, w = variants[some], who[some]
     new = np.concatenate([[True], v[1:] != v[:-1]])
