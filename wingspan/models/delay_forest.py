@@ -50,6 +50,11 @@ def labelled_history(spark: SparkSession, base: str) -> DataFrame:
     return with_features(usable).withColumn("ArrDelayBucket", delay_bucket())
 
 
+def dictionary_rows(spark: SparkSession, base: str) -> DataFrame:
+    """All current flights: the category dictionaries cover these, whether or not a flight can train the forest."""
+    return current_flights(spark, base, ["Dest"]).withColumn("Route", route_key())
+
+
 def train_test(df: DataFrame, percent: int = TRAIN_PERCENT) -> tuple[DataFrame, DataFrame]:
     b = split_bucket()
     return df.filter(b < percent), df.filter(b >= percent)
@@ -138,7 +143,7 @@ def train_and_publish(spark: SparkSession, base: str) -> tuple[str, DataFrame]:
     key = (id(spark.sparkContext), base)
     if key in _PUBLISHED:
         return _PUBLISHED[key], test
-    model = fit(train, data)
+    model = fit(train, dictionary_rows(spark, base))
     path = work_path(spark, "delay-forest")
     held = model.transform(test)
     acc = held.agg(F.avg((F.col("Prediction") == F.col("ArrDelayBucket")).cast("double")).alias("a"),

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -41,11 +42,10 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    r = spark.read
-    if schema:
-        r = r.schema(schema)
-    return r.parquet(path)
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The batches written so far. The schema is declared: batches without rows leave no file that states it."""
+    full = f"{schema}, batch_id bigint"
+    return spark.read.schema(full).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], full)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -61,18 +61,21 @@ def first_write_by_key(batch: DataFrame, batch_id: int, path: str, key: list[str
 
     Within the batch the first row by ``order`` is kept per key. Keys already
     written by earlier batches are removed with an anti join; with
-    ``time_col`` and ``retention`` that lookup only reads the recent part
-    of the table, which bounds the state the dedupe consults. Rows of this
-    same batch id are ignored in the lookup, so a replay writes the same rows.
+    ``time_col`` and ``retention`` the earliest time that matters is pushed
+    into that scan, so it skips older files. Rows of this same batch id are
+    ignored in the lookup, so a replay writes the same rows.
     """
     from wingspan.operators.topk import top_k_per_group
     spark = batch.sparkSession
-    firsts = top_k_per_group(batch, key, order, 1)
+    firsts = top_k_per_group(batch, key, order, 1).persist()
+    new = firsts
     if path_exists(spark, path):
-        seen = spark.read.parquet(path).filter(F.col("batch_id") != batch_id)
+        schema = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
+        seen = spark.read.schema(schema).parquet(path).filter(F.col("batch_id") != batch_id)
         if time_col and retention:
-            lo = firsts.agg(F.min(time_col).alias("_lo"))
-            seen = seen.crossJoin(F.broadcast(lo)).filter(
-                F.col(time_col) >= F.col("_lo") - F.expr(f"INTERVAL {retention}")).drop("_lo")
-        firsts = firsts.join(seen.select(*key).distinct(), key, "left_anti")
-    write_batch_partition(firsts, path, batch_id)
+            since = firsts.agg((F.min(time_col) - F.expr(f"INTERVAL {retention}")).alias("t")).first()["t"]
+            if since is not None:
+                seen = seen.filter(F.col(time_col) >= F.lit(since))
+        new = firsts.join(seen.select(*key).distinct(), key, "left_anti")
+    write_batch_partition(new, path, batch_id)
+    firsts.unpersist()

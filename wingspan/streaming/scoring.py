@@ -23,9 +23,11 @@ from wingspan.plans.features import distance_table
 from wingspan.plans.requests import with_distance
 from wingspan.session import work_path
 from wingspan.sources.requests import decode, messages_path, stream_messages
-from wingspan.streaming.runner import path_exists, run_available, write_batch_partition
+from wingspan.streaming.runner import path_exists, read_batches, run_available, write_batch_partition
 
 STORE_COLUMNS = ["RequestId", "FlightDate", "Carrier", "Origin", "Dest", "DepDelay", "Distance", "Prediction", "probability"]
+STORED = ("RequestId string, FlightDate date, Carrier string, Origin string, Dest string, DepDelay double, Distance double, "
+          "Prediction double, probability array<double>")
 
 
 def prediction_message(df: DataFrame) -> DataFrame:
@@ -52,10 +54,10 @@ def score_batch(model: PipelineModel, distances: DataFrame, store: str, topic: s
         spark = batch.sparkSession
         firsts = top_k_per_group(batch, ["RequestId"], [F.col("msg_offset").asc()], 1)
         if path_exists(spark, store):
-            seen = spark.read.parquet(store).filter(F.col("batch_id") != batch_id).select("RequestId")
+            seen = read_batches(spark, store, STORED).filter(F.col("batch_id") != batch_id).select("RequestId")
             firsts = firsts.join(seen, "RequestId", "left_anti")
             if path_exists(spark, rejected):
-                gone = spark.read.parquet(rejected).filter(F.col("batch_id") != batch_id).select("RequestId")
+                gone = read_batches(spark, rejected, "RequestId string").filter(F.col("batch_id") != batch_id).select("RequestId")
                 firsts = firsts.join(gone, "RequestId", "left_anti")
         rows = with_distance(firsts, distances).persist()
         scored, aside = dm.score(model, rows)
@@ -89,13 +91,13 @@ def run_scoring(spark: SparkSession, base: str, source: str | None = None, root:
 def flight_stream_score(spark: SparkSession, base: str) -> DataFrame:
     """One prediction per distinct RequestId, scored as the topic streams."""
     p = run_scoring(spark, base)
-    return spark.read.parquet(p["store"]).select(*STORE_COLUMNS)
+    return read_batches(spark, p["store"], STORED).select(*STORE_COLUMNS)
 
 
 def flight_prediction_store(spark: SparkSession, base: str) -> DataFrame:
     """The keyed prediction store after the whole topic: RequestId, Prediction, probability, batch_id."""
     p = run_scoring(spark, base)
-    return spark.read.parquet(p["store"]).select("RequestId", "Prediction", "probability", F.col("batch_id").cast("bigint"))
+    return read_batches(spark, p["store"], STORED).select("RequestId", "Prediction", "probability", F.col("batch_id").cast("bigint"))
 
 
 def flight_prediction_topic(spark: SparkSession, base: str) -> DataFrame:
