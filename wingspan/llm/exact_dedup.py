@@ -163,7 +163,7 @@ def _shard_of(shards: int):
 def build_index(digests: DataFrame, shards: int) -> DataFrame:
     """An index of all texts in ``digests`` (see ``text_digests``), one row per shard."""
 
-    def build(key, part: pd.DataFrame) -> pd.DataFrame:
+    def build(key, part):
         shard = Shard()
         # Rows come from many batches; those of one pass hold each digest once.
         part["pass"] = part.groupby("text_sha256").cumcount()
@@ -178,7 +178,7 @@ def build_index(digests: DataFrame, shards: int) -> DataFrame:
 def remove_texts(index: DataFrame, digests: DataFrame, shards: int) -> DataFrame:
     """The index without the texts whose digests the column ``text_sha256`` lists."""
 
-    def drop(key, old: pd.DataFrame, gone: pd.DataFrame) -> pd.DataFrame:
+    def drop(key, old, gone):
         if old.empty:
             return pd.DataFrame(columns=["shard", "filter", "digests", "keep", "sizes"])
         shard = Shard.of(next(old.itertuples(index=False)))

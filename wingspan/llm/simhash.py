@@ -144,7 +144,7 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     dealt = prints.select("fp", top.cast("int").alias("own"), near_parts.alias("flip")).select(
         "fp", F.col("own").bitwiseXOR(F.col("flip")).alias("part"), F.bit_count("flip").alias("used"))
 
-    def link(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def link(key, rows):
         fps = rows["fp"].to_numpy().view(np.uint64)
         low = np.uint64((1 << (BITS - lead)) - 1)
         here = (fps & low) | np.uint64(int(key[0]) << (BITS - lead))
