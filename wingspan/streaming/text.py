@@ -29,5 +29,5 @@ def documents_lexicon_sentiment(spark: SparkSession, base: str, source: str | No
     words = docs.filter(F.col("text").isNotNull()).select(F.explode(letter_tokens()).alias("word"))
     counts = words.join(lex, "word").groupBy("word", "score").agg(F.count(F.lit(1)).alias("occurrences"))
     complete_table(counts, f"{root}/checkpoint", f"{root}/out")
-    out = read_complete(spark, f"{root}/out")
+    out = read_complete(spark, f"{root}/out", "word string, score int, occurrences bigint")
     return out.select("word", "occurrences", "score", (F.col("occurrences") * F.col("score")).cast("bigint").alias("weight"))
