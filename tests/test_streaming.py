@@ -94,3 +94,7 @@ def test_scoring_stream_matches_batch_and_survives_restart(spark, sf001):
     assert rejected.count() == aside.count()
     msgs = spark.read.schema("key string, value string").json(p["topic"])
     assert msgs.select("key").distinct().count() == store.count()
+
+
+def test_welch_stream_ends_with_the_test_on_all_flights(spark, sf001):
+    assert_matches(sh.delay_welch_test_stream(spark, sf001).drop("p_value"), sf001, sh.WELCH_STATISTIC_SQL)

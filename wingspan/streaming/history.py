@@ -101,8 +101,9 @@ def delay_welch_test_stream(spark: SparkSession, base: str, carriers: tuple[str,
     """Running Welch test of arrival delay between two carriers as history streams in.
 
     The two carriers' flights are merged by flight key as they arrive; after
-    every batch the test is recomputed from the merged table and appended
-    to a running table. The result is the test after the last batch.
+    every batch the test is recomputed from the merged table and kept under
+    the batch's id, so a replayed batch replaces its own result. Returned is
+    the test after the last batch.
     """
     a, b = carriers or top_two_carriers(spark, base)
     root = work_path(spark, "welch-stream")
@@ -113,8 +114,7 @@ def delay_welch_test_stream(spark: SparkSession, base: str, carriers: tuple[str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_into_months(batch, target)
         cur = read_months(batch.sparkSession, target).filter(F.col("ArrDelay").isNotNull())
-        (welch(two_group_moments(cur, a, b)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").parquet(f"{root}/running"))
+        welch(two_group_moments(cur, a, b)).write.mode("overwrite").parquet(f"{root}/running/batch_id={batch_id}")
 
     run_available(stream, f"{root}/checkpoint", batch=handle)
     running = spark.read.parquet(f"{root}/running")
