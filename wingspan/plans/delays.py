@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wingspan.functions.flight import delay_bucket, first_of_month
-from wingspan.operators.stats import exact_quantiles
 from wingspan.operators.topk import top_k, top_k_per_group
 from wingspan.plans.common import CURRENT_FLIGHTS_SQL, DELAY_BUCKET_SQL, current_flights
 from wingspan.sources.tables import FLIGHT_KEY
@@ -368,10 +367,14 @@ FROM g"""
 
 
 def carrier_delay_outliers(spark: SparkSession, base: str) -> DataFrame:
-    """Flights outside the Tukey fences of their carrier's arrival delays."""
+    """Flights outside the Tukey fences of their carrier's arrival delays.
+
+    Delays are whole minutes, so the exact quartiles come from one aggregation
+    that counts the flights of each delay.
+    """
     f = labelled_flights(spark, base, [])
-    q = exact_quantiles(f, ["Carrier"], "ArrDelay", [0.25, 0.75]).select(
-        "Carrier", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
+    q = f.groupBy("Carrier").agg(*[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY ArrDelay)").alias(name)
+                                   for name, p in (("q1", 0.25), ("q3", 0.75))])
     iqr = F.col("q3") - F.col("q1")
     q = q.select("Carrier", "q1", "q3", (F.col("q1") - 1.5 * iqr).alias("lower_fence"),
                  (F.col("q3") + 1.5 * iqr).alias("upper_fence"))

@@ -81,7 +81,7 @@ def embedding_pca(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     return e.select("vec_id", coords.alias("pc"), F.array(*[F.lit(v) for v in explained]).alias("explained"))
 
 
-def kmeans_assign(e: DataFrame, k: int = 10, seed: int = 5, max_rounds: int = 100) -> DataFrame:
+def kmeans_assign(e: DataFrame, k: int = 10, seed: int = 5) -> DataFrame:
     """k-means run to a fixed point: every vector with its nearest mean, every mean the average of its members.
 
     Spark ML's k-means|| gives the start; Lloyd rounds then continue with
@@ -92,7 +92,8 @@ def kmeans_assign(e: DataFrame, k: int = 10, seed: int = 5, max_rounds: int = 10
     model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=50, tol=1e-12).fit(v)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = None
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         cs = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centers])
         d2 = F.transform(cs, lambda c: F.aggregate(F.zip_with("embedding", c, lambda a, b: (a - b) * (a - b)),
                                                    F.lit(0.0), lambda acc, x: acc + x))
@@ -104,10 +105,7 @@ def kmeans_assign(e: DataFrame, k: int = 10, seed: int = 5, max_rounds: int = 10
         if assigned is not None:
             assigned.unpersist()
         assigned = cur
-        nxt = [new.get(i, centers[i]) for i in range(len(centers))]
-        if not changed and nxt == centers:
-            break
-        centers = nxt
+        centers = [new.get(i, centers[i]) for i in range(len(centers))]
     cs = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centers])
     dist = F.sqrt(F.aggregate(F.zip_with("embedding", F.element_at(cs, F.col("cluster") + 1), lambda a, b: (a - b) * (a - b)),
                               F.lit(0.0), lambda acc, x: acc + x))

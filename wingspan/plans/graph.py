@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from wingspan.operators import graph as G
 from wingspan.plans.common import DISTINCT_HISTORY_SQL, distinct_history
 from wingspan.plans.delays import most_frequent
+from wingspan.session import checkpoint_root
 from wingspan.sources.tables import history, read_table
 
 
 def route_pairs(spark: SparkSession, base: str) -> DataFrame:
-    return history(spark, base, ["Origin", "Dest"])
+    """Distinct flown airport pairs, checkpointed so that the history is read once for vertices, edges and all rounds."""
+    checkpoint_root(spark)
+    return history(spark, base, ["Origin", "Dest"]).distinct().checkpoint()
 
 
 def airports_flown(pairs: DataFrame) -> DataFrame:

@@ -103,14 +103,16 @@ def flight_feature_correlation(spark: SparkSession, base: str) -> DataFrame:
         F.col("DepDelay").isNotNull() & F.col("ArrDelay").isNotNull() & F.col("Distance").isNotNull())
     f = f.withColumn("DayOfWeek", F.dayofweek("FlightDate").cast("double")).withColumn(
         "DayOfYear", F.dayofyear("FlightDate").cast("double"))
-    v = VectorAssembler(inputCols=CORRELATION_VARIABLES, outputCol="v").transform(f).select("v").persist()
+    v = VectorAssembler(inputCols=CORRELATION_VARIABLES, outputCol="v").transform(f).select("v", *CORRELATION_VARIABLES).persist()
+    # Spark puts 1 on the diagonal even where a variable is constant and has no correlation.
+    constant = v.agg(*[(F.min(c) == F.max(c)).alias(c) for c in CORRELATION_VARIABLES]).first()
     rows = []
     for method in ["pearson", "spearman"]:
         m = Correlation.corr(v, "v", method).first()[0].toArray()
         for a, i in enumerate(CORRELATION_VARIABLES):
             for b, j in enumerate(CORRELATION_VARIABLES):
                 x = float(m[a][b])
-                rows.append((method, i, j, None if x != x else x))
+                rows.append((method, i, j, None if x != x or constant[i] or constant[j] else x))
     v.unpersist()
     return spark.createDataFrame(rows, "method string, i string, j string, value double")
 
