@@ -10,6 +10,7 @@ reach that number, and aligns the item with the text around each of them.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,7 @@ SHORTEST_ITEM = 32
 CHARS_AT_ONCE = 1 << 20
 ITEM_CHARS_PER_BLOCK = 8_000_000
 TABLE_BITS = 22
+OUTSIDE = 0xFFFFFFFF  # no character
 SCHEMA = "id long, item_id long, start long, end long, edits int, item_chars int"
 
 
@@ -126,32 +128,50 @@ def align(item: np.ndarray, text: np.ndarray, diagonals: int) -> tuple[int, int,
     return int(cost[end]), int(start[end]), min(len(text), len(item) + end)
 
 
-def _found(index: ItemIndex, text: str) -> Iterator[tuple[int, int, int, int]]:
-    """``(item, start, end, edits)`` of the items that occur in ``text`` within their budgets."""
-    codes = _codes(text)
-    for item, diagonal in index.regions(codes):
-        want, k = index.texts[item], int(index.edits[item])
-        low, high = max(0, diagonal - k), diagonal + len(want) + 3 * k + 2
-        exact = text.find(want, low, high)
-        if exact >= 0:
-            yield item, exact, exact + len(want), 0
-            continue
-        edits, start, end = align(_codes(want), codes[low:high], 4 * k + 3)
-        if edits <= k:
-            yield item, low + start, low + end, edits
+@dataclass
+class Part:
+    """A row's text, or a part of a long one, within the joined text."""
 
+    row: int
+    begin: int
+    end: int
+    at: int           # place in the row's text
+    cut_before: bool  # whether the row's text goes on in another part
+    cut_after: bool
 
-def _pieces(texts: pd.Series, overlap: int) -> Iterator[tuple[list[tuple[int, int, int]], str]]:
-    """Normalised texts joined to about ``CHARS_AT_ONCE``; longer ones in overlapping parts.
 
-    Yields ``[(row, place in the joined text, place in the row's text)]`` with the joined text.
-    """
+def _found(index: ItemIndex, text: str, parts: list[Part]) -> Iterator[tuple[Part, int, int, int, int]]:
+    """``(part, item, start, end, edits)`` of the items that occur in a part within their budgets."""
+    codes = _codes(text)
+    begins = [p.begin for p in parts]
+    for item, diagonal in index.regions(codes):
+        want, k = index.texts[item], int(index.edits[item])
+        low, high = diagonal - k, diagonal + len(want) + 3 * k + 3
+        for part in parts[max(0, bisect_right(begins, low) - 1):bisect_left(begins, high)]:
+            first, last = max(low, part.begin), min(high, part.end)
+            if last - first < len(want) - k:
+                continue
+            start, edits = text.find(want, first, last), 0
+            end = start + len(want)
+            if start < 0:
+                # Places outside the part fit no character, so what the item lacks there counts as edits.
+                window = np.full(high - low, OUTSIDE, "<u4")
+                window[first - low:last - low] = codes[first:last]
+                edits, start, end = align(_codes(want), window, 4 * k + 3)
+                start, end = max(first, low + start), min(last, low + end)
+            # What touches a cut lies in the next part as a whole.
+            if edits <= k and not (part.cut_before and start == part.begin or part.cut_after and end == part.end):
+                yield part, item, start, end, edits
+
+
+def _pieces(texts: pd.Series, overlap: int) -> Iterator[tuple[list[Part], str]]:
+    """Normalised texts joined to about ``CHARS_AT_ONCE``; longer ones in overlapping parts."""
     parts, held, size = [], [], 0
     for row, text in enumerate(texts):
         text = normalised(text)
         for at in range(0, max(1, len(text) - overlap), CHARS_AT_ONCE):
             part = text[at:at + CHARS_AT_ONCE + overlap]
-            parts.append((row, size, at))
+            parts.append(Part(row, size, size + len(part), at, at > 0, at + len(part) < len(text)))
             held.append(part)
             size += len(part) + 1
             if size >= CHARS_AT_ONCE:
@@ -200,10 +220,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_
             for b in batches:
                 out = set()
                 for parts, joined in _pieces(b["text"], overlap):
-                    begins = [p[1] for p in parts]
-                    for item, start, end, edits in _found(index, joined):
-                        row, begin, at = parts[np.searchsorted(begins, start, "right") - 1]
-                        out.add((row, item, start - begin + at, end - begin + at, edits))
+                    for part, item, start, end, edits in _found(index, joined, parts):
+                        shift = part.at - part.begin
+                        out.add((part.row, item, start + shift, end + shift, edits))
                 places = {row: _places(b["text"].iat[row]) for row in {o[0] for o in out}}
                 yield pd.DataFrame([
                     (b["id"].iat[row], index.ids[item], places[row][start], places[row][end - 1] + 1, edits, len(index.texts[item]))
