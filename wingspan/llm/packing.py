@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +89,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, room: int
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(shared.value).encode_ordinary
+        encode = partial(byte_bpe(shared.value).encode, allowed_special="all")
         ids, tokens, held = [], [], 0
         sequence = TaskContext.get().partitionId() << 40
         for b in batches:

@@ -22,11 +22,20 @@ def _ranks(content: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in t): i for t, i in vocab.items() if i < 256 + len(model["merges"])}
 
 
+def _added(content: str) -> dict[str, int]:
+    """The file's added tokens, which stand for their strings wherever these occur in a text."""
+    added = json.loads(content).get("added_tokens") or []
+    if any(t[k] for t in added for k in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("an added token of the tokenizer depends on the characters around it")
+    return {t["content"]: t["id"] for t in added}
+
+
 @lru_cache(maxsize=2)
 def byte_bpe(content: str) -> tiktoken.Encoding:
     """The encoder of a ``tokenizers`` byte-level BPE file, given its content; made once per Python worker.
 
     It gives the ids that the ``tokenizers`` library gives, in a quarter of the
-    time. ``encode_ordinary`` takes the strings of special tokens as plain text.
+    time, if called as ``encode(text, allowed_special="all")``: the strings of
+    added tokens, such as an end mark, then give the ids of these tokens.
     """
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=_ranks(content), special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=_ranks(content), special_tokens=_added(content))
