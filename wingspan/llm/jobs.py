@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wingspan.llm import decontaminate, exact_dedup, lm_score, packing, secret_scan, simhash, toxicity, url_filter, warc
+from wingspan.llm import (decontaminate, exact_dedup, filter_audit, lm_score, packing, secret_scan, simhash, spelling, toxicity, transducer,
+                          url_filter, warc)
 from wingspan.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -22,6 +23,11 @@ def tokenizer_file(folder: str | None = None) -> str:
         return f.read()
 
 
+def multilingual_ranks(folder: str | None = None) -> dict[bytes, int]:
+    """The byte-level vocabulary for many languages in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
+    return transducer.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
 def _held_out(id_col: str = "doc_id"):
     return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(3)) == 1
 
@@ -94,3 +100,26 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     counts = [count(kind) for kind, *_ in secret_scan.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(F.array_join(F.transform(fixed, line), ","), 256).alias("base_sha256"),
                         F.array_join(F.transform("spans", line), ",").alias("spans"))
+
+
+def document_token_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that these ids decode to."""
+    ranks = multilingual_ranks()
+    ids = transducer.encode_texts(read_table(spark, base, "documents", ["doc_id", "text"]), ranks)
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                      F.sha2(transducer.decoded("ids", ranks), 256).alias("decoded_sha256"))
+
+
+def document_filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five filters remove from every language's documents, in each of their 120 orders."""
+    docs = read_table(spark, base, "documents", ["doc_id", "text", "lang"])
+    losses = read_table(spark, base, "labels", ["doc_id", "quality", "toxic"]).select(
+        "doc_id", (F.col("quality") == 1).alias("good_lost"), (F.col("toxic") == 1).alias("toxic_lost"))
+    filters = filter_audit.word_and_character_filters(F.coalesce("text", F.lit("")))
+    return filter_audit.filter_interactions(docs, filters, "E", losses)
+
+
+def document_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Every frequent word of the documents with the spelling it varies. One occurrence in 97 is given a typing slip first."""
+    runs = spelling.letter_runs(read_table(spark, base, "documents", ["doc_id", "text"]))
+    return spelling.spelling_variants(spelling.with_slips(runs, 97))
