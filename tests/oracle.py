@@ -46,7 +46,16 @@ def _norm(v, digits):
 
 def rows(pdf: pd.DataFrame, digits: int) -> list:
     out = [tuple(_norm(v, digits) for v in r) for r in pdf.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((isinstance(x, float), x is None, str(x)) for x in sorted(r, key=lambda x: isinstance(x, float))))
+
+
+def same(a, b, digits: int) -> bool:
+    """Equal, but for numbers that rounding may have sent to different sides."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y, digits) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1.5 * 10 ** -digits)
+    return a == b
 
 
 def assert_matches(spark_df, base: str, sql: str, digits: int = 6):
@@ -56,4 +65,4 @@ def assert_matches(spark_df, base: str, sql: str, digits: int = 6):
     g, w = rows(got, digits), rows(want, digits)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert same(a, b, digits), (a, b)

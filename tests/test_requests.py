@@ -30,14 +30,23 @@ def test_decode_reasons_and_normalisation(spark):
         b'{"RequestId": "r4", "FlightDate": "2024-02-30", "Carrier": "KX", "Origin": "A", "Dest": "B"}',
         b'{"RequestId": "r5", "FlightDate": "2024-03-05", "Carrier": "  ", "Origin": "A", "Dest": "B"}',
         b'{"RequestId": "r6", "FlightDate": "2024-03-05", "Carrier": "KX", "Origin": "A", "Dest": "B", "DepDelay": "soon", "RequestedAt": "yesterday"}',
+        good + b" and more",
+        good + b"] more",
+        good + b"} more",
+        good + b"," + good,
+        good.replace(b'"7"', b'"NaN"') + b" \n",
+        good.replace(b'"7"', b'"1e1"'),
+        good.replace(b"2024-03-05", b""),
     ]
     out = decode(msgs(spark, values)).orderBy("msg_offset").collect()
     assert [r.reason for r in out] == [None, "null_value", "not_json", "not_json", "not_json", "not_json",
-                                       "missing_field", "bad_date", "bad_date", "missing_field", None]
+                                       "missing_field", "bad_date", "bad_date", "missing_field", None,
+                                       "not_json", "not_json", "not_json", "not_json", None, None, "missing_field"]
     a = out[0]
     assert (a.Carrier, a.Origin, a.Dest, a.DepDelay, a.FlightNum) == ("KX", "ABC", "DEF", 7.0, 12)
     assert a.FlightDate == dt.date(2024, 3, 5) and a.RequestedAt == dt.datetime(2024, 3, 4, 10, 0)
-    assert out[-1].DepDelay is None and out[-1].RequestedAt is None
+    assert out[10].DepDelay is None and out[10].RequestedAt is None
+    assert (out[15].DepDelay, out[16].DepDelay) == (None, 10.0)
 
 
 def test_first_copies_keep_lowest_offset(spark, sf001):

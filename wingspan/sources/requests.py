@@ -26,8 +26,9 @@ PAYLOAD = T.StructType([
     T.StructField("Dest", T.StringType()),
     T.StructField("DepDelay", T.StringType()),
     T.StructField("RequestedAt", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
 ])
+MESSAGE = T.StructType([T.StructField("payload", PAYLOAD), T.StructField("_corrupt", T.StringType())])
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 REQUEST_COLUMNS = ["RequestId", "FlightDate", "Carrier", "FlightNum", "Origin", "Dest", "DepDelay", "RequestedAt"]
 
@@ -42,8 +43,11 @@ def code(c: Column) -> Column:
 def decode(messages: DataFrame) -> DataFrame:
     """Typed request fields and a rejection ``reason`` for every message."""
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    j = F.from_json(text, PAYLOAD, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    d = messages.withColumn("_t", text).withColumn("_j", j)
+    # The parser stops at the end of an object and takes whatever follows. Inside a wider object and inside a list
+    # it can't, and no text can pass for the end of both.
+    m = F.from_json(F.concat(F.lit('{"payload":'), text, F.lit("}")), MESSAGE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    d = messages.withColumn("_m", m).withColumn("_j", F.when(F.col("_m._corrupt").isNull() & alone, F.col("_m.payload")))
     date_ok = F.col("_j.FlightDate").rlike(r"^\d{4}-\d{2}-\d{2}$")
     fdate = F.when(date_ok, F.try_to_date(F.col("_j.FlightDate"), "yyyy-MM-dd"))
     carrier, origin, dest = code(F.col("_j.Carrier")), code(F.col("_j.Origin")), code(F.col("_j.Dest"))
@@ -53,9 +57,9 @@ def decode(messages: DataFrame) -> DataFrame:
 
     reason = (
         F.when(F.col("msg_value").isNull(), F.lit("null_value"))
-        .when(F.col("_t").isNull() | F.col("_j").isNull() | F.col("_j._corrupt").isNotNull(), F.lit("not_json"))
+        .when(F.col("_j").isNull(), F.lit("not_json"))
         .when(blank(F.col("_j.RequestId")) | blank(carrier) | blank(origin) | blank(dest)
-              | F.col("_j.FlightDate").isNull(), F.lit("missing_field"))
+              | blank(F.col("_j.FlightDate")), F.lit("missing_field"))
         .when(fdate.isNull(), F.lit("bad_date"))
     )
     return d.select(
@@ -66,7 +70,7 @@ def decode(messages: DataFrame) -> DataFrame:
         F.col("_j.FlightNum").try_cast("int").alias("FlightNum"),
         origin.alias("Origin"),
         dest.alias("Dest"),
-        F.col("_j.DepDelay").try_cast("double").alias("DepDelay"),
+        F.when(F.col("_j.DepDelay").rlike(NUMBER), F.col("_j.DepDelay").try_cast("double")).alias("DepDelay"),
         F.col("_j.RequestedAt").try_cast("timestamp").alias("RequestedAt"),
         reason.alias("reason"),
     )
