@@ -45,7 +45,7 @@ def departure_times(flights: DataFrame) -> DataFrame:
 def fit_departure_times(times: DataFrame) -> list[tuple[str, float]]:
     """Maximum likelihood of a Weibull model of ``ln t`` with censored rows: each term, then the scale."""
     vectors = VectorAssembler(inputCols=AFT_TERMS, outputCol="terms").transform(times).select("terms", "t", "left").persist()
-    model = AFTSurvivalRegression(featuresCol="terms", labelCol="t", censorCol="left", maxIter=500, tol=1e-10).fit(vectors)
+    model = AFTSurvivalRegression(featuresCol="terms", labelCol="t", censorCol="left", maxIter=500, tol=1e-7).fit(vectors)
     vectors.unpersist()
     return [("intercept", float(model.intercept)), *zip(AFT_TERMS, map(float, model.coefficients)), ("scale", float(model.scale))]
 
