@@ -1,9 +1,9 @@
 """Documents scored by the masked pseudo-likelihood of a small bidirectional network.
 
 The network predicts every token from the two tokens on each side of it. A word
-that occurs ``LEAST_COUNT`` times in the corpus is one token, so the vocabulary
-grows with the corpus. Rarer words are spelled in tokens of two UTF-8 bytes, the
-last of which tells that the word ends; no two words look the same. The tokens
+that makes up at least one ``MOST_WORDS``-th of the corpus is one token, so at most
+so many words are. Rarer words are spelled in tokens of two UTF-8 bytes, the last
+of which tells that the word ends; no two words look the same. The tokens
 are the leaves of a Huffman tree with 32 branches at a node, and a token is
 predicted by the branches that lead to it, each knowing the node it leaves.
 The sum of the log-probabilities of a document's tokens, each given its
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from wingspan.llm.tables import written
 
 BRANCHES = 32
-LEAST_COUNT = 100
+MOST_WORDS = 100_000
 ENDS = 1 << 16     # added to the last two bytes of a spelled word
 PAD = 0            # stands beyond both ends of a text
 WIDTH = 16
@@ -127,9 +127,10 @@ def vocabulary(docs: DataFrame, text_col: str = "text") -> Vocabulary:
 
     counts = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "w string, n long")
     counts = written(counts.groupBy("w").agg(F.sum("n").alias("n")), "word-counts")
-    pairs = counts.filter(F.col("n") < LEAST_COUNT).mapInPandas(spell, "w int, n long").groupBy("w").agg(F.sum("n").alias("n"))
+    least = max(2, -(-(counts.agg(F.sum("n")).first()[0] or 0) // MOST_WORDS))
+    pairs = counts.filter(F.col("n") < least).mapInPandas(spell, "w int, n long").groupBy("w").agg(F.sum("n").alias("n"))
     found = {}
-    for part in (counts.filter(F.col("n") >= LEAST_COUNT), pairs):
+    for part in (counts.filter(F.col("n") >= least), pairs):
         rows = part.toArrow().sort_by("w")
         found.update(zip(rows["w"].to_pylist(), rows["n"].to_pylist()))
     return Vocabulary.of(found)

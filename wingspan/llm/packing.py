@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wingspan.llm.tokens import byte_bpe
+from wingspan.llm.tokens import encoder
 
 WINDOW_TOKENS = 4_000_000
 LINEAR_COST, QUADRATIC_COST = 1.0, 1.0 / 2048
@@ -89,7 +88,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, room: int
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(byte_bpe(shared.value).encode, allowed_special="all")
+        encode = encoder(shared.value)
         ids, tokens, held = [], [], 0
         sequence = TaskContext.get().partitionId() << 40
         for b in batches:

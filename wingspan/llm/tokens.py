@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import lru_cache
 
 import tiktoken
+from tokenizers import Tokenizer
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -39,3 +41,20 @@ def byte_bpe(content: str) -> tiktoken.Encoding:
     added tokens, such as an end mark, then give the ids of these tokens.
     """
     return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=_ranks(content), special_tokens=_added(content))
+
+
+def encoder(content: str) -> Callable[[str], list[int]]:
+    """The ids of whole texts, as the ``tokenizers`` library gives them for the file's ``content``.
+
+    The fast encoder gives up on very long runs of white space; such texts go to
+    ``tokenizers`` itself.
+    """
+    fast, plain = byte_bpe(content), lru_cache(maxsize=1)(lambda: Tokenizer.from_str(content))
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            return plain().encode(text, add_special_tokens=False).ids
+
+    return encode

@@ -85,11 +85,13 @@ def _telling(counts: list, column: int, toxic: int, rows: int) -> frozenset[str]
 @dataclass
 class ToxicityModel:
     stems: frozenset[str]
-    trees: GBTClassificationModel
-    scale: IsotonicRegressionModel
+    trees: GBTClassificationModel | None  # None: no text is called toxic
+    scale: IsotonicRegressionModel | None
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``(<id_col>, score)`` for every row, 0 to 1. Null and empty texts get the score of a text without words."""
+        if self.trees is None:
+            return docs.select(F.col(id_col), F.lit(0.0).alias("score"))
         rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(0).alias("half"))
         raw = self.trees.transform(_with_features(rows, [self.stems]).select("id", "features"))
         margin = raw.select("id", vector_to_array("rawPrediction")[1].alias("margin"))
@@ -102,7 +104,11 @@ def fit_toxicity(labelled: DataFrame, max_labelled: int = MAX_LABELLED, trees: i
     At most about ``max_labelled`` rows are used, chosen by a hash of the id.
     Stems for the trees' training rows come from the other half of the rows,
     so the trees see them as they are on new texts. A quarter of the rows is
-    left out of the trees and calibrates their margins.
+    left out of the trees and calibrates their margins. Rows with a null label
+    are left out; repeated rows count each.
+
+    Unless both parts hold both labels, there is nothing to learn from: every
+    score is then 0, so that no text is rejected without evidence.
     """
     rows = labelled.count()
     if rows > max_labelled:
@@ -116,6 +122,8 @@ def fit_toxicity(labelled: DataFrame, max_labelled: int = MAX_LABELLED, trees: i
                for agg in (F.sum(F.when(when, F.col("label"))), F.count(F.when(when, 1)))]
     tallies = [F.coalesce(t, F.lit(0)).alias(f"c{i}") for i, t in enumerate(tallies)]
     totals = sample.agg(*tallies).first()
+    if len(sample.select("calibrates", "label").distinct().limit(4).collect()) < 4:
+        return ToxicityModel(frozenset(), None, None)
     counts = (sample.select("half", "label", F.explode(stems).alias("stem")).groupBy("stem").agg(*tallies)
               .filter("c4 >= 2 and 2 * c4 > c5").collect())
     first, second, both = (_telling(counts, i, totals[2 * i], totals[2 * i + 1]) for i in range(3))
