@@ -55,14 +55,20 @@ def _contested(words: DataFrame) -> DataFrame:
     return kept.select(F.when(F.col("back"), F.reverse("s")).otherwise(F.col("s")).alias("word"), "back", "s")
 
 
+def _fits() -> Column:
+    """Whether an edge leads on from a state that wants the letter ``own``, or after an edit another one."""
+    letter, own = F.col("letter"), F.col("own")
+    return (letter == own) | ((F.col("edits") == 0) & ((letter < own) | (letter == F.col("after"))))
+
+
 def _moves() -> Column:
-    """What an edge makes of a state: ``(position, edits)`` for each way to take it. Needs the columns of both.
+    """What a fitting edge makes of a state: ``(position, edits)`` for each way to take it. Needs the columns of both.
 
     Replaced letters only become smaller ones, and letters are deleted, never
     inserted: the other words of such pairs reach them. Of equal letters in a row
     the last is deleted.
     """
-    own, after = F.expr("substring(s, position + 1, 1)"), F.expr("substring(s, position + 2, 1)")
+    own, after = F.col("own"), F.col("after")
     fresh, letter = F.col("edits") == 0, F.col("letter")
 
     def move(when: Column, steps: int, edits: Column) -> Column:
@@ -87,11 +93,13 @@ def near_words(words: DataFrame) -> DataFrame:
     moving, rounds = None, []
     for depth in range(first or 0, last or 0):
         node = F.substring("s", 1, depth).alias("node")
-        edges = walked.filter((F.col("n") > depth) & (_half(F.col("n")) <= depth)).groupBy("back", node, F.substring("s", depth + 1, 1).alias("letter")).agg(
-            F.max(F.col("n") == depth + 1).alias("ends"))
+        edges = walked.filter((F.col("n") > depth) & (_half(F.col("n")) <= depth)).groupBy(
+            F.col("back").alias("from_back"), node.alias("from"), F.substring("s", depth + 1, 1).alias("letter")).agg(F.max(F.col("n") == depth + 1).alias("ends"))
         begin = walked.filter(_half(F.col("n")) == depth).select("back", "s", F.lit(depth).alias("position"), node, F.lit(0).alias("edits"))
         states = begin if moving is None else moving.unionByName(begin)
-        taken = states.join(edges, ["back", "node"]).select("back", "s", F.concat("node", "letter").alias("node"), "ends", F.explode(_moves()).alias("m"))
+        states = states.select("*", F.expr("substring(s, position + 1, 1)").alias("own"), F.expr("substring(s, position + 2, 1)").alias("after"))
+        taken = states.join(edges, (F.col("back") == F.col("from_back")) & (F.col("node") == F.col("from")) & _fits()).select(
+            "back", "s", F.concat("node", "letter").alias("node"), "ends", F.explode(_moves()).alias("m"))
         now = written(taken.select("back", "s", "m.position", "node", "m.edits", "ends"), "spelling-states")
         rounds.append(now.filter((F.col("position") == F.length("s")) & (F.col("edits") == 1) & F.col("ends")))
         moving = now.filter(F.col("position") < F.length("s")).select(*state)
