@@ -113,14 +113,15 @@ def load(path: str) -> PipelineModel:
 def score(model: PipelineModel, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Score rows that carry the request fields; return (scored, set_aside).
 
-    Rows with a null DepDelay or Distance, or a category value the model
-    never saw, are not scored; they are returned with a ``reason``.
+    Rows whose DepDelay or Distance is null or NaN, or with a category value the
+    model never saw, are not scored; they are returned with a ``reason``.
     """
     idx, asm, rf = model.stages
     keep_idx = idx.copy().setHandleInvalid("keep")
     feats = with_features(rows) if "Route" not in rows.columns else rows
     indexed = keep_idx.transform(feats)
-    reason = F.when(F.col("DepDelay").isNull(), "null_dep_delay").when(F.col("Distance").isNull(), "no_distance")
+    missing = [F.col(c).isNull() | F.isnan(F.col(c).cast("double")) for c in ("DepDelay", "Distance")]
+    reason = F.when(missing[0], "no_dep_delay").when(missing[1], "no_distance")
     for c, labels in zip(CATEGORY_COLUMNS, idx.labelsArray):
         reason = reason.when(F.col(f"{c}_index") >= len(labels), f"unseen_{c.lower()}")
     marked = indexed.withColumn("reason", reason)
