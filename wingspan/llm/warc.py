@@ -78,10 +78,12 @@ def with_references(pages: DataFrame) -> DataFrame:
     payload = F.encode(F.coalesce("html", F.lit("")), "utf-8")
     full = pages.select("page_id", "url", payload.alias("payload")).withColumns({
         "size": F.octet_length("payload"), "digest": F.sha1("payload")})
-    shared = full.filter(F.col("size") >= SHORTEST_SHARED).groupBy("digest").agg(
-        F.max("page_id").alias("holder"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    holder = F.when((F.col("size") >= SHORTEST_SHARED) & (F.col("holder") != F.col("page_id")), F.col("holder"))
-    return full.join(shared, "digest", "left").withColumn("refers_to", holder).drop("holder")
+    ids = full.filter(F.col("size") >= SHORTEST_SHARED).select("page_id", "digest")
+    holders = ids.groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    # Payloads travel by page, not by digest: the copies of a frequent one spread over all tasks.
+    repeats = ids.distinct().join(holders, "digest").filter("page_id != holder").select(
+        F.col("page_id").alias("repeat"), F.col("digest").alias("of"), F.col("holder").alias("refers_to"))
+    return full.join(repeats, (F.col("page_id") == F.col("repeat")) & (F.col("digest") == F.col("of")), "left").drop("repeat", "of")
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
