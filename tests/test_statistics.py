@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches, duck
 from wingspan.functions.distributions import chi2_sf, kolmogorov_sf, t_two_sided
@@ -48,3 +49,9 @@ def test_ks_statistic_brute_force(spark, sf0001):
     r = statistics.dep_delay_ks_normal(spark, sf0001).first()
     assert r.n == n and r.statistic == pytest.approx(d, abs=1e-9)
     assert r.p_value == pytest.approx(kolmogorov_sf(d, n), abs=1e-12)
+
+
+def test_chi_square_of_millions_of_rows(spark):
+    rows = spark.range(4_000_000).select(F.lit("same").alias("feature"), (F.col("id") % 2).cast("string").alias("value"), (F.col("id") % 2).alias("label"))
+    r = statistics.chi_square_tables(rows).first()
+    assert (r.statistic, r.dof) == (pytest.approx(4_000_000), 1)

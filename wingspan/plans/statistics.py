@@ -30,8 +30,9 @@ def chi_square_tables(long: DataFrame) -> DataFrame:
     cols = cells.groupBy("feature", "label").agg(F.sum("o").alias("c"))
     tot = cells.groupBy("feature").agg(F.sum("o").alias("n"))
     j = cells.join(rows, ["feature", "value"]).join(cols, ["feature", "label"]).join(tot, "feature")
-    stat = j.groupBy("feature").agg(
-        (F.sum(F.col("o") * F.col("o") * F.col("n") / (F.col("r") * F.col("c"))) - F.first("n")).alias("statistic"))
+    # Products of three counts leave the range of a long on a few million flights, so they are taken as doubles.
+    o, n, r, c = [F.col(x).cast("double") for x in ["o", "n", "r", "c"]]
+    stat = j.groupBy("feature").agg((F.sum(o * o * n / (r * c)) - F.first(n)).alias("statistic"))
     levels = rows.groupBy("feature").agg(F.count(F.lit(1)).alias("lv"))
     classes = cols.groupBy("feature").agg(F.count(F.lit(1)).alias("cl"))
     return stat.join(levels, "feature").join(classes, "feature").select(
@@ -44,7 +45,8 @@ def carrier_bucket_chi_square(spark: SparkSession, base: str) -> DataFrame:
     f = labelled(spark, base, [])
     ind = chi_square_tables(f.select(F.lit("independence").alias("feature"), F.col("Carrier").alias("value"), "label"))
     counts = f.groupBy("label").agg(F.count(F.lit(1)).alias("o"))
-    fit = counts.agg((F.sum(F.col("o") * F.col("o")) * F.count(F.lit(1)) / F.sum("o") - F.sum("o")).alias("statistic"),
+    o = F.col("o").cast("double")
+    fit = counts.agg((F.sum(o * o) * F.count(F.lit(1)) / F.sum(o) - F.sum(o)).alias("statistic"),
                      (F.count(F.lit(1)) - 1).cast("int").alias("dof")).select(F.lit("uniform_fit").alias("feature"), "statistic", "dof")
     out = ind.unionByName(fit)
     return out.select(F.col("feature").alias("test"), "statistic", "dof",
