@@ -55,3 +55,8 @@ def test_chi_square_of_millions_of_rows(spark):
     rows = spark.range(4_000_000).select(F.lit("same").alias("feature"), (F.col("id") % 2).cast("string").alias("value"), (F.col("id") % 2).alias("label"))
     r = statistics.chi_square_tables(rows).first()
     assert (r.statistic, r.dof) == (pytest.approx(4_000_000), 1)
+
+
+def test_uniform_fit_of_billions(spark):
+    r = statistics.uniform_fit(spark.createDataFrame([(3_000_000_000,), (1_000_000_000,)], "o long")).first()
+    assert (r.statistic, r.dof) == (pytest.approx(1e9), 1)

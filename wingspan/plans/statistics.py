@@ -40,14 +40,17 @@ def chi_square_tables(long: DataFrame) -> DataFrame:
         ((F.col("lv") - 1) * (F.col("cl") - 1)).cast("int").alias("dof"))
 
 
+def uniform_fit(counts: DataFrame) -> DataFrame:
+    """Pearson chi-square of the class counts ``o`` against equal shares; in doubles, since squared counts can leave the range of a long."""
+    o = F.col("o").cast("double")
+    return counts.agg((F.sum(o * o) * F.count(F.lit(1)) / F.sum(o) - F.sum(o)).alias("statistic"), (F.count(F.lit(1)) - 1).cast("int").alias("dof"))
+
+
 def carrier_bucket_chi_square(spark: SparkSession, base: str) -> DataFrame:
     """Independence of carrier and delay class, and fit of the class mix to equal shares."""
     f = labelled(spark, base, [])
     ind = chi_square_tables(f.select(F.lit("independence").alias("feature"), F.col("Carrier").alias("value"), "label"))
-    counts = f.groupBy("label").agg(F.count(F.lit(1)).alias("o"))
-    o = F.col("o").cast("double")
-    fit = counts.agg((F.sum(o * o) * F.count(F.lit(1)) / F.sum(o) - F.sum(o)).alias("statistic"),
-                     (F.count(F.lit(1)) - 1).cast("int").alias("dof")).select(F.lit("uniform_fit").alias("feature"), "statistic", "dof")
+    fit = uniform_fit(f.groupBy("label").agg(F.count(F.lit(1)).alias("o"))).select(F.lit("uniform_fit").alias("feature"), "statistic", "dof")
     out = ind.unionByName(fit)
     return out.select(F.col("feature").alias("test"), "statistic", "dof",
                       chi2_p_value(F.col("statistic"), F.col("dof").cast("double")).alias("p_value"))
