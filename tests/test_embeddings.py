@@ -72,3 +72,13 @@ def test_mixture_probabilities(spark, sf0001):
     g = E.embedding_gaussian_mixture(spark, sf0001).toPandas()
     for p, c in zip(g.probability, g.component):
         assert sum(p) == pytest.approx(1.0) and int(np.argmax(p)) == c
+
+
+def test_lloyd_round_sums_members_and_counts_moves(spark):
+    x = np.random.default_rng(5).normal(size=(1500, 3))
+    df = spark.createDataFrame([(row.tolist(),) for row in x], "embedding array<double>").repartition(3)
+    before, means = x[:4], x[4:8]
+    near = [((x[:, None] - m[None]) ** 2).sum(-1).argmin(1) for m in (before, means)]
+    moved, sizes, sums = E.lloyd_round(df.mapInArrow(E.pack, "vectors binary"), before, means)
+    assert moved == (near[0] != near[1]).sum() and sizes.ravel().tolist() == np.bincount(near[1], minlength=4).tolist()
+    assert np.allclose(sums, [x[near[1] == j].sum(0) for j in range(4)])

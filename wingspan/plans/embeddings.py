@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LinearSVC, MultilayerPerceptronClassifier, OneVsRest
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -9,6 +11,7 @@ from pyspark.ml.feature import BucketedRandomProjectionLSH, PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wingspan.operators.matrix import gramian
 from wingspan.plans.text import split_by_id
@@ -84,32 +87,76 @@ def embedding_pca(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
 def kmeans_assign(e: DataFrame, k: int = 10, seed: int = 5) -> DataFrame:
     """k-means run to a fixed point: every vector with its nearest mean, every mean the average of its members.
 
-    Spark ML's k-means|| gives the start; Lloyd rounds then continue with
-    DataFrame aggregations until no assignment changes, so the reported
-    means are exact member averages.
+    Spark ML's k-means|| gives the start; Lloyd rounds then continue until no
+    vector changes its cluster, so the reported means are exact member averages.
     """
-    v = e.withColumn("v", array_to_vector("embedding"))
+    v = e.withColumn("v", array_to_vector("embedding")).persist()
     model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=50, tol=1e-12).fit(v)
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = None
-    changed = True
-    while changed:
-        cs = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centers])
-        d2 = F.transform(cs, lambda c: F.aggregate(F.zip_with("embedding", c, lambda a, b: (a - b) * (a - b)),
-                                                   F.lit(0.0), lambda acc, x: acc + x))
-        best = F.array_position(d2, F.array_min(d2)) - 1
-        cur = e.select("vec_id", "embedding", best.cast("int").alias("cluster")).persist()
-        means = cur.groupBy("cluster").agg(F.array(*[F.avg(F.col("embedding")[i]) for i in range(len(centers[0]))]).alias("m"))
-        new = {r["cluster"]: list(map(float, r["m"])) for r in means.collect()}
-        changed = assigned is None or cur.join(assigned, ["vec_id"]).filter(cur.cluster != assigned.cluster).limit(1).count() > 0
-        if assigned is not None:
-            assigned.unpersist()
-        assigned = cur
-        centers = [new.get(i, centers[i]) for i in range(len(centers))]
-    cs = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centers])
-    dist = F.sqrt(F.aggregate(F.zip_with("embedding", F.element_at(cs, F.col("cluster") + 1), lambda a, b: (a - b) * (a - b)),
-                              F.lit(0.0), lambda acc, x: acc + x))
-    return assigned.select("vec_id", "embedding", "cluster", dist.alias("distance"))
+    before, means = None, np.array(model.clusterCenters())
+    packed = v.select("embedding").mapInArrow(pack, "vectors binary").persist()
+    while True:
+        moved, sizes, sums = lloyd_round(packed, before, means)
+        if not moved:
+            break
+        before, means = means, np.where(sizes > 0, sums / np.maximum(sizes, 1), means)
+    packed.unpersist()
+    v.unpersist()
+
+    def assign(batches):
+        for b in batches:
+            d2 = squared_distances(matrix(b.column("embedding"), means.shape[1]), means)
+            own = d2.argmin(1)
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(own, pa.int32()), pa.array(np.sqrt(d2[np.arange(len(own)), own]))],
+                                             ["vec_id", "embedding", "cluster", "distance"])
+
+    rows = e.select("vec_id", "embedding")
+    return rows.mapInArrow(assign, T.StructType([*rows.schema.fields, T.StructField("cluster", T.IntegerType()),
+                                                 T.StructField("distance", T.DoubleType())]))
+
+
+def matrix(column: pa.Array, width: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def pack(batches):
+    """The numbers of many vectors as one value, which every round can read without taking rows apart."""
+    for b in batches:
+        if len(b):
+            yield pa.RecordBatch.from_arrays([pa.array([b.column(0).flatten().to_numpy(zero_copy_only=False).tobytes()])], ["vectors"])
+
+
+def squared_distances(x: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Squared distance of every vector (rows) to every mean (columns)."""
+    d2 = np.empty((len(x), len(means)))
+    for i in range(0, len(x), 512):  # few enough to stay in the processor's cache
+        for j, m in enumerate(means):
+            apart = x[i:i + 512] - m
+            d2[i:i + 512, j] = np.einsum("ij,ij->i", apart, apart)
+    return d2
+
+
+def lloyd_round(packed: DataFrame, before: np.ndarray | None, means: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """How many vectors are nearest to another of ``means`` than of ``before``, and each cluster's size and sum.
+
+    Every task sends one k x d block of sums.
+    """
+    k, d = means.shape
+
+    def blocks(batches):
+        moved, sums = 0, np.zeros((k, d + 1))
+        for b in batches:
+            for vectors in b.column(0):
+                x = np.frombuffer(vectors.as_buffer()).reshape(-1, d)
+                own = squared_distances(x, means).argmin(1)
+                moved += len(own) if before is None else int((squared_distances(x, before).argmin(1) != own).sum())
+                members = np.eye(k)[own]
+                sums[:, 0] += members.sum(0)
+                sums[:, 1:] += members.T @ x
+        yield pa.RecordBatch.from_arrays([pa.array([moved]), pa.array([sums.ravel()])], ["moved", "sums"])
+
+    parts = packed.mapInArrow(blocks, "moved long, sums array<double>").collect()
+    total = np.sum([p.sums for p in parts], axis=0).reshape(k, d + 1)
+    return sum(p.moved for p in parts), total[:, :1], total[:, 1:]
 
 
 def embedding_kmeans(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
