@@ -165,11 +165,13 @@ def embedding_kmeans(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 
 
 def embedding_silhouette(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    """Mean silhouette (squared Euclidean) of the k-means clustering, computed by Spark ML in one pass."""
-    a = kmeans_assign(vectors(spark, base), k).withColumn("v", array_to_vector("embedding"))
+    """Mean silhouette (squared Euclidean) of the k-means clustering, computed by Spark ML from cluster sums."""
+    a = kmeans_assign(vectors(spark, base), k).select("cluster", array_to_vector("embedding").alias("v")).persist()
     ev = ClusteringEvaluator(featuresCol="v", predictionCol="cluster", metricName="silhouette",
                              distanceMeasure="squaredEuclidean")
-    return spark.createDataFrame([(float(ev.evaluate(a)),)], "silhouette double")
+    score = float(ev.evaluate(a))
+    a.unpersist()
+    return spark.createDataFrame([(score,)], "silhouette double")
 
 
 def embedding_gaussian_mixture(spark: SparkSession, base: str, k: int = 5, components: int = 8) -> DataFrame:
