@@ -74,6 +74,24 @@ def test_mixture_probabilities(spark, sf0001):
         assert sum(p) == pytest.approx(1.0) and int(np.argmax(p)) == c
 
 
+def test_close_pairs_across_slabs(spark):
+    x = np.random.default_rng(3).normal(size=(300, 4)).round(1)
+    x[200:220] = x[0]
+    df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    for radius in (0.0, 0.9):
+        got = {(r.vec_a, r.vec_b): r.distance for r in E.close_pairs(df, radius, slab=32).collect()}
+        assert got == {(i, j): pytest.approx(d[i, j]) for i, j in zip(*np.triu_indices(300, 1)) if d[i, j] <= radius}
+    assert E.close_pairs(df.limit(0), 1.0).count() == 0
+
+
+def test_radius_counts_every_pair(spark, sf001):
+    _, x = matrix(sf001)
+    d = np.sort(np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))[np.triu_indices(len(x), 1)])
+    exact = round(float(d[int(np.ceil(0.001 * len(d))) - 1]), 2)
+    assert E.embedding_near_pairs(spark, sf001, reference_vectors=20).first().radius == exact
+
+
 def test_lloyd_round_sums_members_and_counts_moves(spark):
     x = np.random.default_rng(5).normal(size=(1500, 3))
     df = spark.createDataFrame([(row.tolist(),) for row in x], "embedding array<double>").repartition(3)

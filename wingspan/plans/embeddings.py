@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVC, MultilayerPerceptronClassifier, OneVsRest
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import BucketedRandomProjectionLSH, PCA
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wingspan.operators.matrix import gramian
+from wingspan.operators.sequence import consecutive_ids
 from wingspan.plans.text import split_by_id
 from wingspan.sources.tables import read_table
 
@@ -189,30 +193,82 @@ def embedding_gaussian_mixture(spark: SparkSession, base: str, k: int = 5, compo
                                  vector_to_array("probability").alias("probability"))
 
 
+def close_pairs(e: DataFrame, radius: float, slab: int = 8192) -> DataFrame:
+    """All pairs ``vec_a < vec_b`` at most ``radius`` apart, with their exact distance.
+
+    Vectors are ordered by their projection on a random direction and cut into
+    slabs of ``slab`` vectors. A projection never lengthens a distance, so only
+    slabs whose projections come within ``radius`` are compared, and no pair is
+    lost. A task holds two slabs at a time, however many vectors there are.
+    """
+    if e.isEmpty():
+        return e.sparkSession.createDataFrame([], "vec_a long, vec_b long, distance double")
+    d = dimension(e)
+    direction = np.random.default_rng(21).normal(size=d)
+    direction = F.array(*[F.lit(float(x)) for x in direction / np.linalg.norm(direction)])
+    at = F.aggregate(F.zip_with("embedding", direction, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    rows = consecutive_ids(e.select("vec_id", "embedding", at.alias("at")), ["at", "vec_id"], "n")
+    rows = rows.withColumn("slab", F.floor((F.col("n") - 1) / slab)).persist()
+    slabs = rows.groupBy("slab").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    a, b = slabs.select(F.col("slab").alias("a"), "high"), slabs.select(F.col("slab").alias("b"), "low")
+    # The slack covers the rounding of the projections. One row per two slabs.
+    near = a.join(F.broadcast(b), (F.col("a") <= F.col("b")) & (F.col("low") - F.col("high") <= radius * (1 + 1e-9) + 1e-9)).select("a", "b")
+    left = rows.join(F.broadcast(near), F.col("slab") == F.col("a"))
+    right = rows.join(F.broadcast(near.filter("a < b")), F.col("slab") == F.col("b"))
+    sides = left.unionByName(right).select("a", "b", "slab", "vec_id", "embedding")
+
+    def compare(t: pa.Table) -> pa.Table:
+        ids, x = t["vec_id"].to_numpy(), matrix(t["embedding"].combine_chunks(), d)
+        first = t["slab"].to_numpy() == t["a"][0].as_py()
+        second = ~first if t["a"][0].as_py() != t["b"][0].as_py() else first
+        ids_a, x, ids_b, y = ids[first], x[first], ids[second], x[second]
+        # One product gives every squared distance less that of the radius; the distances of pairs come from the differences.
+        own, norms = np.square(x).sum(1), np.square(y).sum(1)
+        wide_x = np.column_stack([-2 * x, np.ones(len(x)), own - min(radius * radius, 1e300)])
+        wide_y = np.column_stack([y, norms, np.ones(len(y))]).T
+        rounding = 1e-9 * (own.max() + norms.max())
+        found = []
+        for i in range(0, len(x), 256):
+            part = x[i:i + 256]
+            p, q = np.nonzero(wide_x[i:i + 256] @ wide_y <= rounding)
+            if second is first:
+                p, q = p[q > p + i], q[q > p + i]
+            distance = np.sqrt(np.square(part[p] - y[q]).sum(1))
+            keep = (distance <= radius) & (ids_a[p + i] != ids_b[q])
+            p, q = ids_a[p[keep] + i], ids_b[q[keep]]
+            found.append((np.minimum(p, q), np.maximum(p, q), distance[keep]))
+        return pa.table([np.concatenate(c) for c in zip(*found)], ["vec_a", "vec_b", "distance"])
+
+    return sides.groupBy("a", "b").applyInArrow(compare, "vec_a long, vec_b long, distance double")
+
+
 def embedding_near_pairs(spark: SparkSession, base: str, radius: float | None = None, reference_vectors: int = 2000) -> DataFrame:
-    """Vector pairs within Euclidean ``radius``, found by random-projection LSH and checked exactly.
+    """Vector pairs within Euclidean ``radius``, found by a random projection and checked exactly.
 
-    Without ``radius`` it is the 0.1 % quantile of pairwise distances,
-    rounded to 2 decimals, estimated on a fixed hash-chosen reference set of
-    at most ``reference_vectors`` vectors (all vectors when there are fewer);
-    the radius used is returned in every row.
+    Without ``radius`` it is the 0.1 % quantile of all pairwise distances,
+    rounded to 2 decimals. About ``reference_vectors`` vectors tell how far to
+    look for it; the quantile itself is counted over all pairs. The radius
+    used is returned in every row.
     """
-    e = vectors(spark, base).withColumn("v", array_to_vector("embedding")).persist()
-    if radius is None:
-        n = e.count()
-        ref = e if n <= reference_vectors else e.filter(
-            F.pmod(F.xxhash64("vec_id"), F.lit(n)) < reference_vectors)
-        a = ref.select(F.col("vec_id").alias("a"), F.col("embedding").alias("x"))
-        b = ref.select(F.col("vec_id").alias("b"), F.col("embedding").alias("y"))
-        d = a.join(b, F.col("a") < F.col("b")).select(F.sqrt(F.aggregate(
-            F.zip_with("x", "y", lambda p, q: (p - q) * (p - q)), F.lit(0.0), lambda acc, t: acc + t)).alias("d"))
-        q = d.agg(F.percentile_approx("d", 0.001, 100000)).first()[0]
-        radius = round(float(q), 2)
-    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=max(radius, 1e-6) * 2.0,
-                                      numHashTables=12, seed=21).fit(e)
-    pairs = lsh.approxSimilarityJoin(e, e, radius, distCol="distance").select(
-        F.col("datasetA.vec_id").alias("vec_a"), F.col("datasetB.vec_id").alias("vec_b"), "distance")
-    return pairs.filter(F.col("vec_a") < F.col("vec_b")).withColumn("radius", F.lit(radius))
+    e = vectors(spark, base).filter(F.col("vec_id").isNotNull()).distinct().persist()
+    if radius is not None:
+        return close_pairs(e, radius).withColumn("radius", F.lit(float(radius)))
+    same = e.groupBy("vec_id").count().agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("own")).first()
+    n = same["n"] or 0
+    wanted = math.ceil(0.001 * (n * n - (same["own"] or 0)) / 2)
+    if not wanted:
+        return close_pairs(e, 0.0).withColumn("radius", F.lit(0.0))
+    ref = e if n <= reference_vectors else e.filter(F.pmod(F.xxhash64("vec_id"), F.lit(n)) < reference_vectors)
+    reach = 1.05 * (close_pairs(ref, math.inf).agg(F.percentile_approx("distance", 0.001, 100000)).first()[0] or 0.0) + 0.01
+    while True:
+        pairs = close_pairs(e, reach).persist(StorageLevel.DISK_ONLY)
+        below = 0
+        for distance, count in sorted(pairs.groupBy(F.round("distance", 2)).count().collect()):
+            below += count
+            if below >= wanted:
+                return pairs.filter(F.col("distance") <= distance).withColumn("radius", F.lit(distance))
+        pairs.unpersist()
+        reach *= 1.25
 
 
 def embedding_perceptron(spark: SparkSession, base: str) -> DataFrame:
