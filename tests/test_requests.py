@@ -49,6 +49,11 @@ def test_decode_reasons_and_normalisation(spark):
     assert (out[15].DepDelay, out[16].DepDelay) == (None, 10.0)
 
 
+def test_each_message_is_parsed_once(spark):
+    valid = decode(msgs(spark, [b"{}"])).filter(F.col("reason").isNull())
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def test_first_copies_keep_lowest_offset(spark, sf001):
     d = decode(read_messages(spark, sf001)).filter(F.col("reason").isNull())
     f = first_copies(d)
