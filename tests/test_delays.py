@@ -65,6 +65,14 @@ def test_distinct_tails_within_error(spark, sf001):
     assert bad.empty
 
 
+def test_quantiles_do_not_gather_a_group_in_one_task(spark):
+    from wingspan.operators.stats import exact_quantiles
+    df = spark.range(100).selectExpr("id % 2 AS g", "CAST(id AS DOUBLE) AS v")
+    q = exact_quantiles(df, ["g"], "v", [0.5])
+    assert "rightHint=(strategy=broadcast)" in q._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.g: r.q0 for r in q.collect()} == {0: 48.0, 1: 49.0}
+
+
 def test_exact_quantiles_odd_groups(spark):
     from wingspan.operators.stats import exact_quantiles
     rows = [("a", float(v)) for v in [5, 1, 1, 3, 2, 9, 7]] + [("b", 4.0)] + [("c", None)]
