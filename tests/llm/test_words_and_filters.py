@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import permutations
 
+import pyarrow as pa
 import tiktoken
 
 from tests.oracle import assert_matches
@@ -23,6 +24,9 @@ def test_tokens_are_those_of_merging_by_rank(spark):
     got = encoded.withColumn("text", transducer.decoded("ids", ranks)).collect()
     want = [(i, plain.encode_ordinary(t or ""), t or "") for i, t in rows]
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
+    both = transducer.encode_texts(docs, ranks, decode_too=True).select("doc_id", "ids", "decoded")
+    assert sorted(map(repr, map(tuple, both.collect()))) == sorted(map(repr, want))
+    assert "ArrowEvalPython" not in both._jdf.queryExecution().executedPlan().toString()
     assert transducer.encode_texts(docs.limit(0), ranks).count() == 0
 
 
@@ -38,6 +42,14 @@ def test_unreachable_tokens_and_forgetting(monkeypatch):
             assert machine.encode(word) == plain.encode_ordinary(word), word
 
 
+def test_few_texts_are_encoded_at_once():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.array(["ab", None] * 500)], ["id", "text"])
+    seen = []
+    parts = transducer.encoded([batch], lambda t: seen.append(t) or list(t.encode()))
+    assert len(next(parts)) == len(seen) == transducer.TEXTS_AT_ONCE
+    assert sum(map(len, parts)) == 1000 - transducer.TEXTS_AT_ONCE and seen == ["ab", ""] * 500
+
+
 def test_decoding_joins_split_characters():
     tokens = {b: bytes([b]) for b in range(256)}
     text = "é漢\U0001f600a"
